@@ -45,12 +45,14 @@ def _header() -> list[Column]:
     ]
 
 
-def player_match(matches: DataFrame, with_position: bool = False) -> DataFrame:
+def player_match(matches: DataFrame, with_position: bool = False, with_lane_metrics: bool = False) -> DataFrame:
     """One row per participant of every document that player level accepts.
 
     No queue filter and no de-duplication: a match stored twice gives its rows
     twice.  With ``with_position`` the rows also carry ``source_path`` and
     ``participant_pos`` (0-based array position), which order "first" rules.
+    With ``with_lane_metrics`` they carry the four optional lane-advantage
+    challenge metrics as well.
     """
     docs = player_level(matches)
     # posexplode_outer + a NOT NULL filter keeps the array expression evaluated once.
@@ -77,6 +79,8 @@ def player_match(matches: DataFrame, with_position: bool = False) -> DataFrame:
     out += [p["challenges"][key].alias(col) for key, col in CHALLENGES[:8]]
     if with_position:
         out += [F.col("source_path"), F.col("participant_pos").cast("int").alias("participant_pos")]
+    if with_lane_metrics:
+        out += [p["challenges"][key].alias(col) for key, col in CHALLENGES[8:]]
     return rows.select(*out)
 
 

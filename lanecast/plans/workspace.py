@@ -34,6 +34,8 @@ class Workspace:
         self.source_dir = source_dir.rstrip("/")
         self.root = f"{base}/lanecast-run-{uuid.uuid4().hex}"
         self._tables: dict[str, str] = {}
+        # Results that are not tables, such as fitted models and cohort walks.
+        self.memo: dict[str, object] = {}
 
     def source(self, name: str) -> DataFrame:
         """A source table of the folder, e.g. ``match_files``."""
