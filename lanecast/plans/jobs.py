@@ -380,7 +380,7 @@ def _fit(ws: Workspace, name: str, table: DataFrame, params: dict) -> _Fit:
             empty = test.limit(0).drop("is_test").withColumn("probability", F.lit(None).cast("double"))
             memo[name] = _Fit(None, names, 0, empty.withColumn("prediction", F.lit(None).cast("int")))
             return memo[name]
-        model = M.train_gbt(train, params, features=names)
+        model = M.train_gbt(train, params, features=names, rows=train_rows)
         scored = ws.table(f"{name}_scores", lambda: M.predict_wins(model, test, features=names).drop("is_test"))
         memo[name] = _Fit(model, names, train_rows, scored)
     return memo[name]
