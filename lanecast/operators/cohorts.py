@@ -37,9 +37,15 @@ DEFAULT_TIERS = ("GOLD", "PLATINUM", "EMERALD")
 
 
 def solo_tiers(entries: DataFrame, queue_type: str = SOLO_QUEUE_TYPE) -> DataFrame:
-    """Per player: upper-cased tier of their first solo ladder entry, or NULL."""
-    first_solo = F.when(F.col("queue_type") == queue_type, F.col("entry_pos"))
-    return entries.groupBy("puuid").agg(F.min_by(F.upper("tier"), first_solo).alias("tier"))
+    """Per player: upper-cased tier of their first solo ladder entry, or NULL.
+
+    "First" is the smallest ``entry_pos``.  A player looked up twice can have
+    two entries at the same position; the newest lookup (``fetched_at``) is
+    the service's current answer and wins, then the tier decides.
+    """
+    solo = F.col("queue_type") == queue_type
+    order = F.when(solo, F.struct("entry_pos", (-F.unix_micros("fetched_at")).alias("newest"), F.upper("tier").alias("t")))
+    return entries.groupBy("puuid").agg(F.min_by(F.upper("tier"), order).alias("tier"))
 
 
 def with_solo_tier(players: DataFrame, entries: DataFrame) -> DataFrame:
@@ -240,12 +246,16 @@ def _progress(spark, rows, listed: DataFrame, kept: DataFrame, seen_players: Dat
 
     upto = Window.partitionBy(F.lit(0)).orderBy("hop").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    # Hop 0 holds what was known before the walk (the seeds as seen players).
+    last = max((r[0] for r in rows), default=0)
+    all_hops = spark.createDataFrame([(h,) for h in range(0, last + 1)], "hop int")
+
     def running(df: DataFrame, key: str, name: str) -> DataFrame:
         # First hop at which each key appears, counted per hop, then summed up
         # to each hop over the few rows of the per-hop result.
         first = df.groupBy(key).agg(F.min("hop").alias("hop"))
         per = first.groupBy("hop").agg(F.count(F.lit(1)).alias("n"))
-        joined = hops.select("hop").join(per, "hop", "left")
+        joined = all_hops.join(per, "hop", "left")
         return joined.select("hop", F.sum(F.coalesce(F.col("n"), F.lit(0))).over(upto).cast("bigint").alias(name))
 
     out = hops
