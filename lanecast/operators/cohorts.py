@@ -184,12 +184,16 @@ def snowball(
     pair_edges = edges.groupBy("puuid", "match_id").agg(F.min("pos").alias("pos"))
 
     seeds = seeds.select("puuid").distinct()
-    seen_players = _checkpoint(seeds.withColumn("hop", F.lit(0)))
+    # Every hop stores its new pieces (selected matches, newly met players, the
+    # next frontier) with a reliable checkpoint; the seen sets are unions of
+    # stored pieces, so their lineage stays a few steps long however many hops
+    # the walk takes.
     frontier = _checkpoint(gate(seeds))
-    seen_matches = spark.createDataFrame([], "match_id string, hop int, puuid string")
-    kept_all = spark.createDataFrame([], "match_id string, hop int, puuid string")
-    visited = spark.createDataFrame([], "puuid string, hop int")
-    listed_all = spark.createDataFrame([], "match_id string, hop int")
+    met_parts = [_checkpoint(seeds.withColumn("hop", F.lit(0)))]
+    selected_parts: list[DataFrame] = []
+    kept_parts: list[DataFrame] = []
+    visited_parts: list[DataFrame] = []
+    listed_parts: list[DataFrame] = []
     progress_rows = []
     kept_total = 0
 
@@ -199,32 +203,33 @@ def snowball(
             break
         if max_matches_total is not None and kept_total >= max_matches_total:
             break
-        visited = visited.unionByName(frontier.select("puuid", F.lit(hop).alias("hop")))
-        cand = listing.join(frontier, "puuid", "left_semi")
-        listed_all = _checkpoint(listed_all.unionByName(cand.select("match_id", F.lit(hop).alias("hop")).distinct()))
-        cand = unseen(cand, seen_matches, "match_id").join(eligible_ids, "match_id", "left_semi")
+        visited_parts.append(frontier.select("puuid", F.lit(hop).alias("hop")))
+        listed = listing.join(frontier, "puuid", "left_semi")
+        listed_parts.append(listed.select("match_id", F.lit(hop).alias("hop")).distinct())
+        cand = listed
+        if selected_parts:
+            cand = unseen(cand, _union(selected_parts), "match_id")
+        cand = cand.join(eligible_ids, "match_id", "left_semi")
         quota = Window.partitionBy("puuid").orderBy("rank")
         picked = cand.withColumn("pick", F.row_number().over(quota)).filter(F.col("pick") <= max_matches_per_player)
         credited = picked.groupBy("match_id").agg(
             F.min_by(F.struct("puuid", "pick"), F.col("puuid")).alias("c")
         ).select("match_id", F.col("c.puuid").alias("puuid"), F.col("c.pick").alias("pick"))
         selected = _checkpoint(credited.withColumn("hop", F.lit(hop)))
-        seen_matches = _checkpoint(seen_matches.unionByName(selected.select("match_id", "hop", "puuid")))
+        selected_parts.append(selected.select("match_id", "hop", "puuid"))
 
         kept = selected if focus_ids is None else selected.join(focus_ids, "match_id", "left_semi")
         if max_matches_total is not None:
-            kept = kept.orderBy("hop", "puuid", "pick").limit(max_matches_total - kept_total)
-        kept = _checkpoint(kept.select("match_id", "hop", "puuid"))
-        kept_total += kept.count()
-        kept_all = _checkpoint(kept_all.unionByName(kept))
+            kept = _checkpoint(kept.orderBy("hop", "puuid", "pick").limit(max_matches_total - kept_total))
+            kept_total += kept.count()
+        kept_parts.append(kept.select("match_id", "hop", "puuid"))
 
         # Unseen participants of every selected match, each once at its first (match_id, pos).
         met = pair_edges.join(selected.select("match_id"), "match_id", "left_semi")
-        met = unseen(met, seen_players, "puuid")
+        met = unseen(met, _union(met_parts), "puuid")
         first = met.groupBy("puuid").agg(F.min(F.struct("match_id", "pos")).alias("at"))
-        new_players = first.select("puuid", F.col("at.match_id").alias("match_id"), F.col("at.pos").alias("pos"))
-        new_players = _checkpoint(new_players)
-        seen_players = _checkpoint(seen_players.unionByName(new_players.select("puuid", F.lit(hop).alias("hop"))))
+        new_players = _checkpoint(first.select("puuid", F.col("at.match_id").alias("match_id"), F.col("at.pos").alias("pos")))
+        met_parts.append(new_players.select("puuid", F.lit(hop).alias("hop")))
         if mode == "seed-only":
             frontier = spark.createDataFrame([], "puuid string")
         else:
@@ -235,11 +240,21 @@ def snowball(
             frontier = _checkpoint(nxt.select("puuid"))
         progress_rows.append((hop, frontier_count))
 
-    visited = _checkpoint(visited)
-    progress = _progress(spark, progress_rows, listed_all, kept_all, seen_players)
+    empty_matches = spark.createDataFrame([], "match_id string, hop int, puuid string")
+    kept_all = _union(kept_parts) if kept_parts else empty_matches
+    visited = _union(visited_parts) if visited_parts else spark.createDataFrame([], "puuid string, hop int")
+    listed_all = _union(listed_parts) if listed_parts else spark.createDataFrame([], "match_id string, hop int")
+    progress = _progress(spark, progress_rows, listed_all, kept_all, _union(met_parts))
     return Sample(matches=kept_all, players=visited, progress=progress)
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _progress(spark, rows, listed: DataFrame, kept: DataFrame, seen_players: DataFrame) -> DataFrame:
     """Per-hop running totals of a walk, from the per-hop sets it recorded."""
     hops = spark.createDataFrame(rows, "hop int, frontier bigint")
