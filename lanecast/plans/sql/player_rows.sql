@@ -1,6 +1,7 @@
 -- uses: documents
 -- One row per participant of every document player-level extraction accepts,
--- with the participant's array position; defaults as the player table has them.
+-- with the participant's array position and the four optional lane-advantage
+-- metrics; defaults as the player table has them.
 SELECT
     d.match_id,
     coalesce(d.creation_or_null, 0) AS game_creation,
@@ -40,7 +41,11 @@ SELECT
     CASE WHEN json_type(e.value, '$.challenges.laneMinionsFirst10Minutes') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(json_extract(e.value, '$.challenges.laneMinionsFirst10Minutes')::VARCHAR AS DOUBLE) END AS lane_minions_first10,
     CASE WHEN json_type(e.value, '$.challenges.jungleCsBefore10Minutes') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(json_extract(e.value, '$.challenges.jungleCsBefore10Minutes')::VARCHAR AS DOUBLE) END AS jungle_cs_before10,
     d.source_path,
-    CAST(e.key AS INTEGER) AS participant_pos
+    CAST(e.key AS INTEGER) AS participant_pos,
+    CASE WHEN json_type(e.value, '$.challenges.earlyLaningPhaseGoldExpAdvantage') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(json_extract(e.value, '$.challenges.earlyLaningPhaseGoldExpAdvantage')::VARCHAR AS DOUBLE) END AS early_gold_xp_adv,
+    CASE WHEN json_type(e.value, '$.challenges.laningPhaseGoldExpAdvantage') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(json_extract(e.value, '$.challenges.laningPhaseGoldExpAdvantage')::VARCHAR AS DOUBLE) END AS laning_gold_xp_adv,
+    CASE WHEN json_type(e.value, '$.challenges.maxCsAdvantageOnLaneOpponent') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(json_extract(e.value, '$.challenges.maxCsAdvantageOnLaneOpponent')::VARCHAR AS DOUBLE) END AS max_cs_adv_lane,
+    CASE WHEN json_type(e.value, '$.challenges.visionScoreAdvantageLaneOpponent') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(json_extract(e.value, '$.challenges.visionScoreAdvantageLaneOpponent')::VARCHAR AS DOUBLE) END AS vision_score_adv_lane
 FROM documents AS d,
     json_each(CASE WHEN d.reject_player IS NULL THEN d.payload ELSE '{"info":{"participants":[]}}' END, '$.info.participants') AS e
 WHERE d.reject_player IS NULL
