@@ -18,7 +18,13 @@ _NUMBER_KINDS = ("BIGINT", "DOUBLE", "FLOAT")
 
 
 def node(v: Column, path: str = "$") -> Column:
-    """The sub-value at ``path`` as a variant; SQL NULL when the path is absent."""
+    """The sub-value at ``path`` as a variant; SQL NULL when the path is absent.
+
+    ``path='$'`` is ``v`` itself, so readers can be applied to a value that
+    was already looked up once.
+    """
+    if path == "$":
+        return v
     return F.try_variant_get(v, path, "variant")
 
 

@@ -116,34 +116,63 @@ def parse_document(payload: Column) -> tuple[Column, Column]:
     return doc, single & closed
 
 
-def _participant(p: Column) -> Column:
-    fields = [
-        J.json_string(p, "$.puuid", None).alias("puuid"),
-        J.json_string(p, "$.championName", None).alias("championName"),
-        J.json_string(p, "$.teamPosition", None).alias("teamPosition"),
-        J.json_string(p, "$.individualPosition", None).alias("individualPosition"),
-        J.json_bool(p, "$.win", None).alias("win"),
-        J.json_int(p, "$.teamId", "bigint", None).alias("teamId"),
-        J.json_int(p, "$.championId", "bigint", None).alias("championId"),
-    ]
-    fields += [J.json_int(p, f"$.{key}", "bigint", None).alias(key) for key, _ in COUNTERS]
+# Keys read from each participant besides the counters and challenges.
+_PARTICIPANT_TEXT = ("puuid", "championName", "teamPosition", "individualPosition")
+
+
+def _participant_values(p: Column) -> Column:
+    """Each key of a participant looked up once, as a struct of variants.
+
+    Common subexpressions are not shared inside higher-order functions, so
+    the type check and the conversion of a field read these looked-up values
+    instead of searching the participant object again.
+    """
+    keys = [*_PARTICIPANT_TEXT, "win", "teamId", "championId", *[key for key, _ in COUNTERS]]
     ch = J.node(p, "$.challenges")
-    fields.append(F.struct(*[J.json_double(ch, f"$.{key}").alias(key) for key, _ in CHALLENGES]).alias("challenges"))
+    return F.struct(
+        *[J.node(p, f"$.{key}").alias(key) for key in keys],
+        F.struct(*[J.node(ch, f"$.{key}").alias(key) for key, _ in CHALLENGES]).alias("challenges"),
+    )
+
+
+def _participant(v: Column) -> Column:
+    """Typed participant from the looked-up values of :func:`_participant_values`."""
+    fields = [J.json_string(v[key], "$", None).alias(key) for key in _PARTICIPANT_TEXT]
+    fields += [
+        J.json_bool(v["win"], "$", None).alias("win"),
+        J.json_int(v["teamId"], "$", "bigint", None).alias("teamId"),
+        J.json_int(v["championId"], "$", "bigint", None).alias("championId"),
+    ]
+    fields += [J.json_int(v[key], "$", "bigint", None).alias(key) for key, _ in COUNTERS]
+    ch = v["challenges"]
+    fields.append(F.struct(*[J.json_double(ch[key], "$").alias(key) for key, _ in CHALLENGES]).alias("challenges"))
     return F.struct(*fields)
 
 
-def _team(t: Column) -> Column:
+def _team_values(t: Column) -> Column:
     ob = J.node(t, "$.objectives")
     objectives = []
     for name in OBJECTIVES:
         o = J.node(ob, f"$.{name}")
-        parts = [J.json_bool(o, "$.first", None).alias("first"), J.json_int(o, "$.kills", "bigint", None).alias("kills")]
+        parts = [J.node(o, "$.first").alias("first"), J.node(o, "$.kills").alias("kills")]
+        if name == "tower":
+            parts.append(J.node(o, "$.plates").alias("plates"))
+        objectives.append(F.struct(*parts).alias(name))
+    return F.struct(J.node(t, "$.teamId").alias("teamId"), J.node(t, "$.win").alias("win"), F.struct(*objectives).alias("objectives"))
+
+
+def _team(v: Column) -> Column:
+    """Typed team from the looked-up values of :func:`_team_values`."""
+    objectives = []
+    for name in OBJECTIVES:
+        o = v["objectives"][name]
+        parts = [J.json_bool(o["first"], "$", None).alias("first"), J.json_int(o["kills"], "$", "bigint", None).alias("kills")]
         if name == "tower":
-            parts.append(J.json_int(o, "$.plates", "bigint", None).alias("plates"))
+            parts.append(J.json_int(o["plates"], "$", "bigint", None).alias("plates"))
         objectives.append(F.struct(*parts).alias(name))
     return F.struct(
-        J.json_int(t, "$.teamId", "bigint", None).alias("teamId"),
-        J.json_bool(t, "$.win", None).alias("win"),
+        J.json_int(v["teamId"], "$", "bigint", None).alias("teamId"),
+        J.json_bool(v["win"], "$", None).alias("win"),
         F.struct(*objectives).alias("objectives"),
     )
 
@@ -207,8 +236,8 @@ def parse_matches(files: DataFrame, keep_payload: bool = True) -> DataFrame:
         J.json_int(d, "$.info.queueId", "bigint", None).alias("queueId"),
         J.json_string(d, "$.info.gameVersion", None).alias("gameVersion"),
         J.json_string(d, "$.info.platformId", None).alias("platformId"),
-        F.transform(J.array_of(d, "$.info.participants"), _participant).alias("participants"),
-        F.transform(J.array_of(d, "$.info.teams"), _team).alias("teams"),
+        F.transform(F.transform(J.array_of(d, "$.info.participants"), _participant_values), _participant).alias("participants"),
+        F.transform(F.transform(J.array_of(d, "$.info.teams"), _team_values), _team).alias("teams"),
     )
     metadata = F.struct(
         J.json_string(d, "$.metadata.matchId", None).alias("matchId"),
