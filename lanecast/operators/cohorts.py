@@ -225,9 +225,11 @@ def snowball(
         kept_parts.append(kept.select("match_id", "hop", "puuid"))
 
         # Unseen participants of every selected match, each once at its first (match_id, pos).
+        # Reduced to one row per player (combined on the map side) before the
+        # seen test, so a player in a large share of matches is one row there.
         met = pair_edges.join(selected.select("match_id"), "match_id", "left_semi")
-        met = unseen(met, _union(met_parts), "puuid")
         first = met.groupBy("puuid").agg(F.min(F.struct("match_id", "pos")).alias("at"))
+        first = unseen(first, _union(met_parts), "puuid")
         new_players = _checkpoint(first.select("puuid", F.col("at.match_id").alias("match_id"), F.col("at.pos").alias("pos")))
         met_parts.append(new_players.select("puuid", F.lit(hop).alias("hop")))
         if mode == "seed-only":

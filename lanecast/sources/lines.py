@@ -14,11 +14,13 @@ _EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text file as ``(line_id, line)``, numbering lines from 0 in file order."""
+    """A text file as ``(line_id, line)``; ``line_id`` is unique and increases in file order.
+
+    The ids come from each line's split and position, so numbering needs no
+    shuffle and no single task; they are not necessarily consecutive.
+    """
     text = spark.read.text(path)
-    # zipWithIndex numbers lines in file order without moving them to one task.
-    indexed = text.rdd.zipWithIndex().map(lambda r: (r[1], r[0][0]))
-    return spark.createDataFrame(indexed, "line_id bigint, line string")
+    return text.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
 
 
 def seed_set(seed_lines: DataFrame, require_rows: bool = True) -> DataFrame:
