@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on.  AQE re-plans joins and coalesces partitions at
@@ -35,14 +37,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    There is no fallback to a machine-local folder: on a cluster every executor
-    must see the same path.
+    On a cluster there is no fallback: every executor must see the same path,
+    so a missing setting is an error.  Only a local-mode session (one machine,
+    as in tests) without the setting gets a new folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="lanecast-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
