@@ -36,6 +36,17 @@ from lanecast.operators.archive import unseen
 DEFAULT_TIERS = ("GOLD", "PLATINUM", "EMERALD")
 
 
+def resolve_handles(handles: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Typed handles ``(line_id, game_name, tag_line)`` with the account's ``puuid`` and ``resolved``.
+
+    Names and tags match exactly (case and code points).  Should two accounts
+    share a handle, the smallest id is taken, so each line gives one row.
+    """
+    known = accounts.groupBy("game_name", "tag_line").agg(F.min("puuid").alias("puuid"))
+    out = handles.join(known, ["game_name", "tag_line"], "left")
+    return out.select("line_id", "game_name", "tag_line", "puuid", F.col("puuid").isNotNull().alias("resolved"))
+
+
 def solo_tiers(entries: DataFrame, queue_type: str = SOLO_QUEUE_TYPE) -> DataFrame:
     """Per player: upper-cased tier of their first solo ladder entry, or NULL.
 

@@ -216,10 +216,7 @@ def seed_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_handles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed handles mapped to player ids; ``resolved`` flags the ones found."""
     ws = _ws(spark, tables_dir)
-    handles = lines.read_handles(ws.source("handle_lines"))
-    accounts = ws.source("accounts").groupBy("game_name", "tag_line").agg(F.min("puuid").alias("puuid"))
-    out = handles.join(accounts, ["game_name", "tag_line"], "left")
-    return out.select("line_id", "game_name", "tag_line", "puuid", F.col("puuid").isNotNull().alias("resolved"))
+    return C.resolve_handles(lines.read_handles(ws.source("handle_lines")), ws.source("accounts"))
 
 
 def solo_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
