@@ -33,7 +33,7 @@ from lanecast.functions.scalars import fit_int
 from lanecast.sources.sinks import write_csv
 from lanecast.streaming import ingest as ST
 
-# 2027-01-01T00:00:00Z in epoch milliseconds: the reference time for recency.
+# 2027-01-01T00:00:00Z in epoch milliseconds: the as-of time for recency.
 AS_OF_MS = 1_798_761_600_000
 # Files landed before 2026-11-01T00:00:00Z count as ingested by an earlier run.
 PREVIOUS_INGEST_BEFORE = "2026-11-01 00:00:00"
