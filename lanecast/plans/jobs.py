@@ -190,8 +190,8 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingestion stream over the landing table to the end and return what it kept."""
     ws = _ws(spark, tables_dir)
     out = ws.new_folder("ingest")
-    query = ST.ingest_stream(spark, ws.source_dir, f"{out}/data", f"{out}/checkpoint", AS_OF_MS,
-                             file_glob="match_files.parquet")
+    folder, glob = ST.landing_location(spark, ws.source_dir)
+    query = ST.ingest_stream(spark, folder, f"{out}/data", f"{out}/checkpoint", AS_OF_MS, file_glob=glob)
     query.awaitTermination()
     return ST.ingested_matches(spark, f"{out}/data")
 
@@ -200,8 +200,8 @@ def coverage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the coverage stream to the end and return its final snapshot row."""
     ws = _ws(spark, tables_dir)
     out = ws.new_folder("coverage")
-    query = ST.coverage_stream(spark, ws.source_dir, f"{out}/data", f"{out}/checkpoint",
-                               file_glob="match_files.parquet")
+    folder, glob = ST.landing_location(spark, ws.source_dir)
+    query = ST.coverage_stream(spark, folder, f"{out}/data", f"{out}/checkpoint", file_glob=glob)
     query.awaitTermination()
     snaps = ST.coverage_snapshots(spark, f"{out}/data")
     return snaps.orderBy(F.desc("batch_id")).limit(1).select(*ST.SNAPSHOT_COLUMNS)

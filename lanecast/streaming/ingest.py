@@ -40,6 +40,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def landing_location(spark: SparkSession, tables_dir: str, table: str = "match_files.parquet") -> tuple[str, str | None]:
+    """Where a stream finds the files of landing table ``table`` in ``tables_dir``.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as a single file is picked out of ``tables_dir`` by name.
+    Returns ``(folder, file_glob)``.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{table}")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return hpath.toString(), None
+    return tables_dir, table
+
+
 def _committed(spark: SparkSession, out_dir: str) -> DataFrame | None:
     path = f"{out_dir}/commits"
     if not _exists(spark, path):
