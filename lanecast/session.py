@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,29 @@ def build_session(master: str | None = None, app_name: str = "lanecast", conf: d
     return builder.getOrCreate()
 
 
+def sizing_conf(input_bytes: int, scan_bytes: int = 256 << 20, max_shuffle_partitions: int = 50_000) -> dict[str, str]:
+    """Shuffle and scan sizes for jobs over ``input_bytes`` of landing data.
+
+    Most shuffles carry narrow typed rows, a fraction of the JSON they came
+    from; only the archive's de-duplication moves whole documents.  Shuffles
+    therefore start with about one partition per GB of input (between 200
+    and ``max_shuffle_partitions``, which bounds the number of shuffle
+    blocks), and AQE coalesces small partitions toward 128 MB at run time.
+    Scans split files into pieces of ``scan_bytes``.  Landing rows carry a
+    whole match document (about 10 KB), so the vectorized Parquet reader's
+    batch is lowered to 1,024 rows, about 10 MB of payloads per task.  Pass
+    the result to :func:`build_session`.
+    """
+    parts = min(max_shuffle_partitions, max(200, math.ceil(input_bytes / (1 << 30))))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.files.maxPartitionBytes": str(scan_bytes),
+        "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    }
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings jobs depend on in an existing session."""
     for key, value in RECOMMENDED_CONF.items():
