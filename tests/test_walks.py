@@ -65,3 +65,42 @@ def test_approx_overview_within_tolerance(spark, folder):
     assert approx["rows"] == exact["rows"]
     for col in ("matches", "players"):
         assert abs(approx[col] - exact[col]) <= 0.06 * exact[col]
+
+
+def _walk(spark, folder, **kwargs):
+    from lanecast.operators import cohorts as C
+
+    ws = jobs._ws(spark, folder)
+    return C.snowball(jobs.walk_archive(ws), jobs.edges(ws), jobs.seeds(ws), entries=ws.source("league_entries"),
+                      as_of_ms=jobs.AS_OF_MS, **kwargs)
+
+
+def test_role_focus_only_decides_what_is_kept(spark, folder):
+    from lanecast.operators import cohorts as C
+
+    plain = {tuple(r) for r in _walk(spark, folder).matches.collect()}
+    # An empty position string is a rare role, so the focus keeps only a few matches.
+    focused = {tuple(r) for r in _walk(spark, folder, roles=("",)).matches.collect()}
+    ws = jobs._ws(spark, folder)
+    with_role = {r["match_id"] for r in C.role_focus(jobs.archived(ws), ("",)).collect()}
+    # A match failing the focus is not kept but still spreads the walk, so the
+    # frontiers, and hence the selected matches, are those of the plain walk.
+    assert focused == {m for m in plain if m[0] in with_role}
+    assert 0 < len(focused) < len(plain)
+
+
+def test_total_quota_keeps_the_first_matches(spark, folder):
+    capped = _walk(spark, folder, max_matches_total=10).matches.collect()
+    plain = _walk(spark, folder).matches.collect()
+    assert len(capped) == 10
+    assert {r["hop"] for r in capped} == {1}
+    assert {tuple(r) for r in capped} <= {tuple(r) for r in plain}
+
+
+def test_empty_seed_list_is_an_error(spark):
+    from lanecast.sources.lines import seed_set
+
+    # Made-up seed file holding only blanks and a comment.
+    lines = spark.createDataFrame([(0, "  "), (1, "# nobody"), (2, "\t")], "line_id bigint, line string")
+    with pytest.raises(ValueError):
+        seed_set(lines)
