@@ -443,6 +443,9 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit = postgame_fit(_ws(spark, tables_dir))
+    if fit.model is None:
+        # No ranked team rows to train on: no importances.
+        return spark.createDataFrame([], "feature string, importance double")
     return M.feature_importances(fit.model, fit.names)
 
 

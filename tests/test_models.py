@@ -120,3 +120,24 @@ def test_draft_model_counts_and_ranges(spark, name):
     report = {r["class_name"]: r for r in jobs.classification_report(spark, folder).collect()}
     assert report["macro avg"]["support"] == test_rows
     assert report["1"]["support"] == sum(1 for p in preds if p["label"] == 1.0)
+
+
+def test_model_jobs_without_ranked_rows(spark):
+    import tempfile
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    source = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="unranked-", dir="/tmp")
+    # Only the matches of an unranked queue, so nothing can be trained.
+    files = pq.read_table(f"{source}/match_files.parquet")
+    pq.write_table(files.filter(pc.match_substring(files["payload"], '"queueId":450')), f"{folder}/match_files.parquet")
+    for name in ("seed_lines", "handle_lines", "accounts", "league_entries"):
+        pq.write_table(pq.read_table(f"{source}/{name}.parquet"), f"{folder}/{name}.parquet")
+    metrics = jobs.team_win_model_draft(spark, folder).first()
+    assert (metrics["train_rows"], metrics["test_rows"]) == (0, 0) and math.isnan(metrics["auc"])
+    assert jobs.feature_importances(spark, folder).count() == 0
+    report = {r["class_name"]: r for r in jobs.classification_report(spark, folder).collect()}
+    assert report["weighted avg"]["support"] == 0 and report["weighted avg"]["f1"] == 0.0
+    assert {r["mode"] for r in jobs.lobby_profile_model(spark, folder).collect()} == {"champs", "profiles", "full"}
