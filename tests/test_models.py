@@ -141,3 +141,57 @@ def test_model_jobs_without_ranked_rows(spark):
     report = {r["class_name"]: r for r in jobs.classification_report(spark, folder).collect()}
     assert report["weighted avg"]["support"] == 0 and report["weighted avg"]["f1"] == 0.0
     assert {r["mode"] for r in jobs.lobby_profile_model(spark, folder).collect()} == {"champs", "profiles", "full"}
+
+
+def _duck(folder):
+    con = duckdb.connect()
+    for name in ("match_files", "seed_lines", "handle_lines", "accounts", "league_entries"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+def test_feature_set_sizes(spark):
+    ws = jobs._ws(spark, data_dir("sf0.001"))
+    sizes = [len(FE.feature_names(FE.team_features(jobs.outcome(ws), True))),
+             len(FE.feature_names(FE.team_features(jobs.outcome(ws), False))),
+             len(FE.feature_names(FE.lobby_draft_features(jobs.lobby(ws))))]
+    sizes += [len(FE.feature_names(FE.lobby_features(jobs.profiled_lobby(ws), m))) for m in ("champs", "profiles", "full")]
+    assert sizes == [6, 22, 11, 11, 51, 86]
+    with pytest.raises(ValueError):
+        FE.lobby_features(jobs.profiled_lobby(ws), "everything")
+
+
+def test_champion_set_equals_lobby_draft_features(spark):
+    folder = data_dir("sf0.01")
+    ws = jobs._ws(spark, folder)
+    champs = sorted(tuple(r) for r in FE.lobby_features(jobs.profiled_lobby(ws), "champs").collect())
+    draft = sorted(_duck(folder).sql(reference_sql("lobby_draft_features")).fetchall())
+    assert champs and champs == draft
+
+
+def test_postgame_features_fill_missing_rates(spark):
+    folder = data_dir("sf0.1")
+    got = sorted(tuple(r) for r in FE.team_features(jobs.outcome(jobs._ws(spark, folder)), False).collect())
+    cols = ", ".join(f"coalesce({c}::DOUBLE, -1.0)" for c in FE.POSTGAME_COLUMNS)
+    sql = (f"WITH t AS ({reference_sql('team_outcome')}) "
+           "SELECT match_id, team_id::INTEGER, CASE WHEN team_side = 'blue' THEN 1.0 ELSE 0.0 END::DOUBLE, "
+           + ", ".join(f"{c}::DOUBLE" for c in FE.DRAFT_COLUMNS) + f", {cols}, team_win::DOUBLE FROM t WHERE "
+           + " AND ".join(f"{c} IS NOT NULL" for c in FE.DRAFT_COLUMNS))
+    want = sorted(_duck(folder).sql(sql).fetchall())
+    assert len(got) == len(want)
+    assert all(len(g) == 25 and all(math.isclose(a, b) if isinstance(a, float) else a == b for a, b in zip(g, w))
+               for g, w in zip(got, want))
+    assert any(-1.0 in g[8:] for g in got)
+
+
+def test_lobby_draft_model_counts(spark):
+    folder = data_dir("sf0.001")
+    con = _duck(folder)
+    features = con.sql(reference_sql("lobby_draft_features")).fetchall()
+    ids = {r[0] for r in features}
+    test_ids = {m for m, t in con.sql(f"SELECT match_id, ('0x' || substr(md5('42:' || match_id), 1, 8))::UBIGINT < 858993459 "
+                                      f"FROM (SELECT DISTINCT match_id FROM ({reference_sql('lobby_draft_features')}))").fetchall() if t}
+    test_rows = sum(1 for r in features if r[0] in test_ids)
+    got = jobs.lobby_draft_model(spark, folder).first()
+    assert ids and (got["train_rows"], got["test_rows"]) == (len(features) - test_rows, test_rows)
+    assert 0.0 <= got["accuracy"] <= 1.0
