@@ -74,13 +74,18 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LANDING_COLUMNS)
 
 
-def read_match_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+def read_match_folder(spark: SparkSession, path: str, recursive: bool = True, json_only: bool = True) -> DataFrame:
     """Match files straight from a folder tree, one row per file.
 
     ``source_path`` is the file's full path, ``landed_at`` its modification
     time.  Each file is read whole, so a pretty-printed document stays one row.
+    With ``json_only`` the listing already skips files not named ``.json`` in
+    any case (such as half-written ``.part`` files), so they are never read.
     """
-    raw = spark.read.text(path, wholetext=True, recursiveFileLookup=recursive)
+    options = {"wholetext": True, "recursiveFileLookup": recursive}
+    if json_only:
+        options["pathGlobFilter"] = "*.[jJ][sS][oO][nN]"
+    raw = spark.read.text(path, **options)
     # The metadata path is URL-encoded; protect literal plus signs before decoding.
     encoded = F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")
     return raw.select(

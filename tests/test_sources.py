@@ -31,8 +31,9 @@ def _tree():
 
 def test_folder_tree_is_read_recursively_with_decoded_names(spark):
     root = _tree()
+    assert read_match_folder(spark, root, json_only=False).count() == 6
     files = read_match_folder(spark, root)
-    assert files.count() == 6
+    assert files.count() == 5
     m = parse_matches(files).cache()
     players = X.player_match(m)
     ids = sorted({r["match_id"] for r in players.collect()})
