@@ -68,20 +68,32 @@ def lobby_outcome(players: DataFrame, teams: DataFrame) -> DataFrame:
 
     ``teams`` is the team table (or its ranked outcome form); ``players``
     the player rows with positions.  A match stored twice repeats its rows.
+
+    Everything keys on the match.  Player rows are shuffled once by
+    ``match_id``; the rosters of each team and the list of a match's rosters
+    are then built without another shuffle, and the labels meet that list
+    in one join on ``match_id``.  The list holds one roster per team id of
+    the match, so it stays small however large the archive.
     """
-    rosters = team_rosters(players)
-    enemy = rosters.select(
-        "match_id",
-        F.col("team_id").alias("_enemy_team"),
-        *[F.col(c).alias(c.replace("ally_", "enemy_", 1)) for c in _slot_columns("ally")],
-    )
+    rosters = team_rosters(ranked_only(players).repartition("match_id"))
+    slots = _slot_columns("ally")
+    per_match = rosters.groupBy("match_id").agg(F.collect_list(F.struct("team_id", *slots)).alias("_rosters"))
     labels = ranked_only(teams).select(
         "match_id", "queue_id", F.col("team_id").cast("int").alias("team_id"), "team_side", "team_win"
     )
-    lobby = labels.join(rosters, ["match_id", "team_id"], "inner")
-    lobby = lobby.withColumn("_enemy_team", opposite_team(F.col("team_id")))
-    lobby = lobby.join(enemy, ["match_id", "_enemy_team"], "left")
-    return lobby.select(*LOBBY_COLUMNS)
+    joined = labels.join(per_match, "match_id", "inner")
+
+    def roster_of(team_id) -> F.Column:
+        return F.get(F.filter("_rosters", lambda r: r["team_id"] == team_id), 0)
+
+    own = roster_of(F.col("team_id"))
+    enemy = roster_of(opposite_team(F.col("team_id")))
+    out = joined.select("*", own.alias("_own"), enemy.alias("_enemy")).filter(F.col("_own").isNotNull())
+    return out.select(
+        "match_id", "queue_id", "team_id", "team_side", "team_win",
+        *[F.col("_own")[c].alias(c) for c in slots],
+        *[F.col("_enemy")[c].alias(c.replace("ally_", "enemy_", 1)) for c in slots],
+    )
 
 
 def with_profiles(lobby: DataFrame, profiles: DataFrame) -> DataFrame:

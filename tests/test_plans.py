@@ -83,3 +83,10 @@ def test_read_lines_numbers_in_file_order(spark):
     rows = read_lines(spark, f"{folder}/seeds.txt").orderBy("line_id").collect()
     assert [r["line"] for r in rows] == ["abc # Name#TAG", "", "  \t", "xyz", "abc"]
     assert len({r["line_id"] for r in rows}) == 5
+
+
+def test_lobby_shuffles_player_rows_once_by_match(spark, ws):
+    plan = _plan(L.lobby_outcome(jobs.player_rows(ws), jobs.team_table(ws)))
+    ops = _ops(plan)
+    assert ops.count("Exchange hashpartitioning") == 2  # player rows by match, team labels by match
+    assert ops.count("FileScan") == 2 and len([o for o in ops if o.endswith("Join")]) == 1
