@@ -7,7 +7,7 @@ it reads the JSON text with DuckDB's own JSON functions and flat joins, so
 agreement between the two is evidence that both follow the same rules.
 
 A file may start with ``-- uses: a, b``: the named files are shared building
-blocks (such as the player rows) that :func:`reference_sql` places in front
+blocks (such as the player rows) that :func:`expected_sql` places in front
 of the statement as common table expressions.
 """
 
@@ -36,7 +36,7 @@ def _blocks(name: str, order: list[str]) -> None:
             order.append(dep)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The complete DuckDB statement for ``name``, building blocks included."""
     order: list[str] = []
     _blocks(name, order)

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from lanecast.plans import jobs
-from lanecast.plans.reference_sql import available, reference_sql
+from lanecast.plans.expected_sql import available, expected_sql
 from tests.conftest import data_dir
 
 SOURCES = ("match_files", "seed_lines", "handle_lines", "accounts", "league_entries")
@@ -63,7 +63,7 @@ def test_job_matches_sql(spark, tables, name):
     folder = data_dir(tables)
     got_df = getattr(jobs, name)(spark, folder)
     got = [tuple(r) for r in got_df.collect()]
-    rel = _duck(folder).sql(reference_sql(name))
+    rel = _duck(folder).sql(expected_sql(name))
     want = rel.fetchall()
     assert got_df.columns == list(rel.columns)
     assert len(got) == len(want)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lanecast.operators import features as FE
 from lanecast.operators import models as M
 from lanecast.plans import jobs
-from lanecast.plans.reference_sql import reference_sql
+from lanecast.plans.expected_sql import expected_sql
 from tests.conftest import data_dir
 
 
@@ -107,8 +107,8 @@ def test_draft_model_counts_and_ranges(spark, name):
     folder = data_dir("sf0.001")
     con = duckdb.connect()
     con.execute(f"CREATE VIEW match_files AS SELECT * FROM read_parquet('{folder}/match_files.parquet')")
-    features = con.sql(reference_sql("team_features")).fetchall()
-    split = dict(con.sql(reference_sql("group_split")).fetchall())
+    features = con.sql(expected_sql("team_features")).fetchall()
+    split = dict(con.sql(expected_sql("group_split")).fetchall())
     test_rows = sum(1 for r in features if split[r[0]])
     got = getattr(jobs, name)(spark, folder).first()
     assert (got["train_rows"], got["test_rows"]) == (len(features) - test_rows, test_rows)
@@ -165,7 +165,7 @@ def test_champion_set_equals_lobby_draft_features(spark):
     folder = data_dir("sf0.01")
     ws = jobs._ws(spark, folder)
     champs = sorted(tuple(r) for r in FE.lobby_features(jobs.profiled_lobby(ws), "champs").collect())
-    draft = sorted(_duck(folder).sql(reference_sql("lobby_draft_features")).fetchall())
+    draft = sorted(_duck(folder).sql(expected_sql("lobby_draft_features")).fetchall())
     assert champs and champs == draft
 
 
@@ -173,7 +173,7 @@ def test_postgame_features_fill_missing_rates(spark):
     folder = data_dir("sf0.1")
     got = sorted(tuple(r) for r in FE.team_features(jobs.outcome(jobs._ws(spark, folder)), False).collect())
     cols = ", ".join(f"coalesce({c}::DOUBLE, -1.0)" for c in FE.POSTGAME_COLUMNS)
-    sql = (f"WITH t AS ({reference_sql('team_outcome')}) "
+    sql = (f"WITH t AS ({expected_sql('team_outcome')}) "
            "SELECT match_id, team_id::INTEGER, CASE WHEN team_side = 'blue' THEN 1.0 ELSE 0.0 END::DOUBLE, "
            + ", ".join(f"{c}::DOUBLE" for c in FE.DRAFT_COLUMNS) + f", {cols}, team_win::DOUBLE FROM t WHERE "
            + " AND ".join(f"{c} IS NOT NULL" for c in FE.DRAFT_COLUMNS))
@@ -187,10 +187,10 @@ def test_postgame_features_fill_missing_rates(spark):
 def test_lobby_draft_model_counts(spark):
     folder = data_dir("sf0.001")
     con = _duck(folder)
-    features = con.sql(reference_sql("lobby_draft_features")).fetchall()
+    features = con.sql(expected_sql("lobby_draft_features")).fetchall()
     ids = {r[0] for r in features}
     test_ids = {m for m, t in con.sql(f"SELECT match_id, ('0x' || substr(md5('42:' || match_id), 1, 8))::UBIGINT < 858993459 "
-                                      f"FROM (SELECT DISTINCT match_id FROM ({reference_sql('lobby_draft_features')}))").fetchall() if t}
+                                      f"FROM (SELECT DISTINCT match_id FROM ({expected_sql('lobby_draft_features')}))").fetchall() if t}
     test_rows = sum(1 for r in features if r[0] in test_ids)
     got = jobs.lobby_draft_model(spark, folder).first()
     assert ids and (got["train_rows"], got["test_rows"]) == (len(features) - test_rows, test_rows)

@@ -7,7 +7,7 @@ import time
 import duckdb
 import pyarrow.parquet as pq
 
-from lanecast.plans.reference_sql import reference_sql
+from lanecast.plans.expected_sql import expected_sql
 from lanecast.streaming import ingest as ST
 from tests.conftest import data_dir
 
@@ -31,7 +31,7 @@ def _expected(name: str, folder: str):
     con = duckdb.connect()
     for t in ("match_files", "seed_lines", "handle_lines", "accounts", "league_entries"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.sql(reference_sql(name)).fetchall()
+    return con.sql(expected_sql(name)).fetchall()
 
 
 def _arrive(path: str, landing: str) -> None:

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from lanecast.plans import jobs
-from lanecast.plans.reference_sql import reference_sql
+from lanecast.plans.expected_sql import expected_sql
 from tests.conftest import data_dir
 
 
@@ -17,7 +17,7 @@ def _sql(folder: str, name: str):
     con = duckdb.connect()
     for t in ("match_files", "seed_lines", "handle_lines", "accounts", "league_entries"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.sql(reference_sql(name)).fetchall()
+    return con.sql(expected_sql(name)).fetchall()
 
 
 def test_focus_walk_is_inside_explore_walk(spark, folder):
