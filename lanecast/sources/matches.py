@@ -202,6 +202,9 @@ def spread_for_parsing(files: DataFrame) -> DataFrame:
     repartition is cheaper than parsing serially.  A large table already has
     more scan tasks than cores, so it is left as it is and never shuffled.
     """
+    if files.isStreaming:
+        # A stream's batches are planned per trigger; they are parsed as they come.
+        return files
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < cores:
         return files.repartition(cores)

@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanecast.constants import RANKED_QUEUE
-from lanecast.operators.archive import distinct_matches, match_table
+from lanecast.functions.scalars import fit_int
 from lanecast.operators.cohorts import recent_matches, role_focus
 from lanecast.operators.extract import player_match
-from lanecast.operators.profiles import player_profiles
-from lanecast.operators.quality import profile_depth, ranked_share
+from lanecast.operators.profiles import ranked_only, valid_roles_only
 from lanecast.sources.matches import parse_matches, player_level
 
 LANDING_SCHEMA = "source_path string, landed_at timestamp, payload string"
@@ -164,13 +163,103 @@ def ingested_matches(spark: SparkSession, out_dir: str) -> DataFrame:
 
 SNAPSHOT_COLUMNS = ("matches", "ranked", "ranked_share", "profiles", "with_10")
 
+# Keyed state of the coverage stream.  Match keys keep the path of the copy
+# that counts and whether it is ranked; (player, role) keys keep their newest
+# distinct creation times with row counts, at most one history's worth.
+COVERAGE_STATE = "path string, ranked boolean, times array<bigint>, counts array<bigint>"
+COVERAGE_DELTAS = "d_matches bigint, d_ranked bigint, d_profiles bigint, d_with_10 bigint"
 
-def coverage_snapshot(received: DataFrame) -> DataFrame:
-    """Coverage figures over all parsed documents received so far (one row)."""
-    share = ranked_share(match_table(distinct_matches(received))).withColumn("_k", F.lit(0))
-    depth = profile_depth(player_profiles(player_match(received))).select("profiles", "with_10").withColumn("_k", F.lit(0))
-    # Two single-row aggregates paired on a constant key.
-    return share.join(depth, "_k").select(*SNAPSHOT_COLUMNS)
+
+def coverage_updates(parsed: DataFrame, queue_id: int = RANKED_QUEUE) -> DataFrame:
+    """The keyed rows that move coverage figures, from parsed documents.
+
+    ``kind = 'm'``: one row per accepted document, keyed by match id, with its
+    path and whether its queue is ranked.  ``kind = 'p'``: one row per ranked
+    participant with a lane role, keyed by ``(puuid, role)``, with its game
+    creation time.  Stateless, so it runs on a stream.
+    """
+    docs = player_level(parsed).select(
+        F.lit("m").alias("kind"),
+        F.col("match_id").alias("k1"),
+        F.lit("").alias("k2"),
+        F.col("source_path").alias("path"),
+        (fit_int(F.col("info.queueId")) == queue_id).alias("ranked"),
+        F.lit(None).cast("bigint").alias("t"),
+    )
+    rows = valid_roles_only(ranked_only(player_match(parsed), queue_id)).select(
+        F.lit("p").alias("kind"),
+        F.col("puuid").alias("k1"),
+        F.col("role").alias("k2"),
+        F.lit(None).cast("string").alias("path"),
+        F.lit(None).cast("boolean").alias("ranked"),
+        F.col("game_creation").alias("t"),
+    )
+    return docs.unionByName(rows)
+
+
+def _history_games(times: dict[int, int], history_size: int) -> int:
+    """Rows within dense recency rank ``history_size``, from per-time counts."""
+    return sum(times[t] for t in sorted(times, reverse=True)[:history_size])
+
+
+def coverage_fold(history_size: int = 10, min_matches: int = 5, deep: int = 10):
+    """The per-key state update of the coverage stream.
+
+    For a match id, the copy with the smallest path counts (as in the batch
+    archive); a smaller path arriving later can flip the ranked count.  For a
+    ``(puuid, role)``, only the newest ``history_size`` distinct creation
+    times can ever fall inside the recency window, so older times are dropped
+    from state and state stays bounded per key however many games a player
+    has.  Emits one row of changes to the four counts when any is non-zero.
+    """
+    import pandas as pd
+
+    def fold(key, chunks, state):
+        kind = key[0]
+        if kind == "m":
+            path, ranked = None, None
+            for chunk in chunks:
+                i = chunk["path"].values.argmin()
+                if path is None or chunk["path"].iat[i] < path:
+                    path, ranked = chunk["path"].iat[i], bool(chunk["ranked"].iat[i])
+            if state.exists:
+                old_path, old_ranked = state.get[0], state.get[1]
+                if path >= old_path:
+                    return
+                d = (0, int(ranked) - int(old_ranked), 0, 0)
+            else:
+                d = (1, int(ranked), 0, 0)
+            state.update((path, ranked, None, None))
+        else:
+            times: dict[int, int] = {}
+            old_games = 0
+            if state.exists:
+                times = dict(zip(state.get[2], state.get[3]))
+                old_games = _history_games(times, history_size)
+            for chunk in chunks:
+                for t, n in chunk["t"].value_counts().items():
+                    times[int(t)] = times.get(int(t), 0) + int(n)
+            keep = sorted(times, reverse=True)[:history_size]
+            games = sum(times[t] for t in keep)
+            state.update((None, None, keep, [int(times[t]) for t in keep]))
+            d = (0, 0, int(games >= min_matches) - int(old_games >= min_matches),
+                 int(games >= max(deep, min_matches)) - int(old_games >= max(deep, min_matches)))
+        if any(d):
+            yield pd.DataFrame([d], columns=["d_matches", "d_ranked", "d_profiles", "d_with_10"])
+
+    return fold
+
+
+def _last_snapshot(spark: SparkSession, out_dir: str, before: int) -> tuple[int, int, int, int]:
+    """Counts of the newest committed snapshot before batch ``before``, zeros if none."""
+    snaps = committed_rows(spark, out_dir, "snapshots")
+    if snaps is None:
+        return 0, 0, 0, 0
+    last = snaps.filter(F.col("batch_id") < before).orderBy(F.desc("batch_id")).limit(1).collect()
+    if not last:
+        return 0, 0, 0, 0
+    r = last[0]
+    return r["matches"], r["ranked"], r["profiles"], r["with_10"]
 
 
 def coverage_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -178,30 +267,38 @@ def coverage_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
                     processing_time: str | None = "5 minutes", file_glob: str | None = None) -> StreamingQuery:
     """Start the coverage stream: after each batch, append one snapshot row.
 
-    Parsed documents accumulate in ``out_dir/received`` (without payloads), so
-    a snapshot recomputes aggregates from Parquet, never from raw JSON.
+    Each snapshot holds the coverage figures over everything received so far
+    (distinct matches, ranked matches and their share, player profiles and
+    those with ten games).  They are kept incrementally: a batch is parsed
+    once, its rows are shuffled by match id or ``(puuid, role)`` into keyed
+    streaming state, and only the keys it touches are updated.  A batch costs
+    in proportion to its own size, not to the archive.  State lives in the
+    checkpoint; for large archives choose the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``).
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    parsed = parse_matches(_landing_stream(spark, landing_dir, max_files_per_trigger, file_glob), keep_payload=False)
+    deltas = coverage_updates(parsed).groupBy("kind", "k1", "k2").applyInPandasWithState(
+        coverage_fold(), COVERAGE_DELTAS, COVERAGE_STATE, "update", GroupStateTimeout.NoTimeout
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        # Always run the state update, so the state of this batch exists even
+        # when its snapshot was committed before a restart.
+        sums = batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in batch.columns]).collect()[0]
         if _already_done(session, out_dir, batch_id):
             return
         attempt = uuid.uuid4().hex
-        parsed = parse_matches(batch, keep_payload=False)
-        _append(parsed, out_dir, "received", batch_id, attempt)
-        received = session.read.parquet(f"{out_dir}/received")
-        commits = _committed(session, out_dir)
-        mine = (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)
-        if commits is not None:
-            done = received.join(commits.select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi")
-            received = done.unionByName(received.filter(mine))
-        else:
-            received = received.filter(mine)
-        snap = coverage_snapshot(received.drop("batch_id", "attempt"))
+        m, r, p, w = _last_snapshot(session, out_dir, batch_id)
+        m, r, p, w = m + sums["d_matches"], r + sums["d_ranked"], p + sums["d_profiles"], w + sums["d_with_10"]
+        share = r / m if m else None
+        snap = session.createDataFrame([(m, r, share, p, w)], "matches bigint, ranked bigint, ranked_share double, profiles bigint, with_10 bigint")
         _append(snap, out_dir, "snapshots", batch_id, attempt)
         _commit(session, out_dir, batch_id, attempt)
 
-    writer = _landing_stream(spark, landing_dir, max_files_per_trigger, file_glob).writeStream.foreachBatch(process)
+    writer = deltas.writeStream.foreachBatch(process).outputMode("update")
     writer = writer.option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -88,3 +88,79 @@ def test_coverage_final_snapshot_equals_batch_reports(spark):
     final = tuple(snaps[-1])[1:]
     want = _expected("coverage_stream", folder)[0]
     assert final[:2] == want[:2] and abs(final[2] - want[2]) < 1e-12 and final[3:] == want[3:]
+
+
+def test_coverage_snapshots_follow_arrivals_across_a_restart(spark):
+    # Files arrive largest path first, so a later copy of a match can take the
+    # place of the one counted before; a restart falls between the arrivals.
+    table = pq.read_table(f"{data_dir('odd')}/match_files.parquet").sort_by([("source_path", "descending")])
+    parts_dir = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    size = -(-table.num_rows // 4)
+    paths = []
+    for i in range(4):
+        path = f"{parts_dir}/part-{i}.parquet"
+        pq.write_table(table.slice(i * size, size), path)
+        paths.append(path)
+    landing = tempfile.mkdtemp(prefix="arrivals-", dir="/tmp")
+    scratch = tempfile.mkdtemp(prefix="coverage-", dir="/tmp")
+    out, checkpoint = f"{scratch}/out", f"{scratch}/checkpoint"
+
+    for path in paths[:2]:
+        _arrive(path, landing)
+    ST.coverage_stream(spark, landing, out, checkpoint, max_files_per_trigger=1).awaitTermination()
+    for path in paths[2:]:
+        _arrive(path, landing)
+    ST.coverage_stream(spark, landing, out, checkpoint, max_files_per_trigger=1).awaitTermination()
+
+    snaps = [tuple(r)[1:] for r in ST.coverage_snapshots(spark, out).orderBy("batch_id").collect()]
+    assert len(snaps) == 4
+    con = duckdb.connect()
+    for i, got in enumerate(snaps):
+        files = ", ".join(f"'{p}'" for p in paths[: i + 1])
+        con.execute(f"CREATE OR REPLACE VIEW match_files AS SELECT * FROM read_parquet([{files}])")
+        want = con.sql(expected_sql("coverage_stream")).fetchall()[0]
+        assert got[:2] == want[:2] and got[3:] == want[3:]
+        assert (got[2] is None) == (want[2] is None) and (got[2] is None or abs(got[2] - want[2]) < 1e-12)
+
+
+class _State:
+    """Stand-in for Spark's group state in direct tests of the fold."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def _fold_rows(fold, key, state, frame):
+    out = list(fold(key, iter([frame]), state))
+    return tuple(out[0].iloc[0]) if out else (0, 0, 0, 0)
+
+
+def test_coverage_fold_counts_the_smallest_path_and_bounds_history():
+    import pandas as pd
+
+    fold = ST.coverage_fold(history_size=3, min_matches=2, deep=3)
+    match = _State()
+    assert _fold_rows(fold, ("m", "M1", ""), match, pd.DataFrame({"path": ["b", "c"], "ranked": [False, True]})) == (1, 0, 0, 0)
+    # A smaller path arriving later replaces the counted copy and its queue.
+    assert _fold_rows(fold, ("m", "M1", ""), match, pd.DataFrame({"path": ["a"], "ranked": [True]})) == (0, 1, 0, 0)
+    assert _fold_rows(fold, ("m", "M1", ""), match, pd.DataFrame({"path": ["z"], "ranked": [False]})) == (0, 0, 0, 0)
+
+    player = _State()
+    assert _fold_rows(fold, ("p", "P", "TOP"), player, pd.DataFrame({"t": [5]})) == (0, 0, 0, 0)
+    assert _fold_rows(fold, ("p", "P", "TOP"), player, pd.DataFrame({"t": [5]})) == (0, 0, 1, 0)
+    # Tied times share a rank: times 9, 8 and 5 (twice) make four games in three ranks.
+    assert _fold_rows(fold, ("p", "P", "TOP"), player, pd.DataFrame({"t": [9, 8]})) == (0, 0, 0, 1)
+    # A newer time pushes the tied pair out of the window: 10, 9, 8 is three games.
+    assert _fold_rows(fold, ("p", "P", "TOP"), player, pd.DataFrame({"t": [10, 1]})) == (0, 0, 0, 0)
+    assert list(player.value[2]) == [10, 9, 8]
