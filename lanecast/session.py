@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Spark's state store that keeps keyed streaming state in RocksDB.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "lanecast", conf: dict[str, str] | None = None) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
@@ -38,8 +42,10 @@ def sizing_conf(input_bytes: int, scan_bytes: int = 256 << 20, max_shuffle_parti
     blocks), and AQE coalesces small partitions toward 128 MB at run time.
     Scans split files into pieces of ``scan_bytes``.  Landing rows carry a
     whole match document (about 10 KB), so the vectorized Parquet reader's
-    batch is lowered to 1,024 rows, about 10 MB of payloads per task.  Pass
-    the result to :func:`build_session`.
+    batch is lowered to 1,024 rows, about 10 MB of payloads per task.  Keyed
+    streaming state is kept in RocksDB on local disk, with snapshots in the
+    stream's checkpoint, instead of on the executor heap.  Pass the result
+    to :func:`build_session`.
     """
     parts = min(max_shuffle_partitions, max(200, math.ceil(input_bytes / (1 << 30))))
     return {
@@ -48,6 +54,7 @@ def sizing_conf(input_bytes: int, scan_bytes: int = 256 << 20, max_shuffle_parti
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
         "spark.sql.files.maxPartitionBytes": str(scan_bytes),
         "spark.sql.parquet.columnarReaderBatchSize": "1024",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
 
 

@@ -264,7 +264,8 @@ def _last_snapshot(spark: SparkSession, out_dir: str, before: int) -> tuple[int,
 
 def coverage_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                     available_now: bool = True, max_files_per_trigger: int | None = None,
-                    processing_time: str | None = "5 minutes", file_glob: str | None = None) -> StreamingQuery:
+                    processing_time: str | None = "5 minutes", file_glob: str | None = None,
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Start the coverage stream: after each batch, append one snapshot row.
 
     Each snapshot holds the coverage figures over everything received so far
@@ -275,6 +276,13 @@ def coverage_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
     in proportion to its own size, not to the archive.  State lives in the
     checkpoint; for large archives choose the RocksDB state store
     (``spark.sql.streaming.stateStore.providerClass``).
+
+    ``state_partitions`` sets how many partitions hold the state, when the
+    checkpoint is new; a restarted stream keeps the number it began with.
+    Batch jobs over a large archive want tens of thousands of shuffle
+    partitions, but every micro-batch runs one task per state partition, so a
+    stream usually wants far fewer.  By default the session's
+    ``spark.sql.shuffle.partitions`` applies.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -304,7 +312,15 @@ def coverage_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # The query takes a copy of the settings when it starts.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def coverage_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:

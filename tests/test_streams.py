@@ -1,13 +1,16 @@
 """Streaming ingestion and coverage: several batches, restarts, replayed batches."""
 
+import os
 import shutil
 import tempfile
 import time
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from lanecast.plans.expected_sql import expected_sql
+from lanecast.session import ROCKSDB_STATE_STORE
 from lanecast.streaming import ingest as ST
 from tests.conftest import data_dir
 
@@ -90,7 +93,8 @@ def test_coverage_final_snapshot_equals_batch_reports(spark):
     assert final[:2] == want[:2] and abs(final[2] - want[2]) < 1e-12 and final[3:] == want[3:]
 
 
-def test_coverage_snapshots_follow_arrivals_across_a_restart(spark):
+@pytest.mark.parametrize("store, state_partitions", [(None, None), (ROCKSDB_STATE_STORE, 3)])
+def test_coverage_snapshots_follow_arrivals_across_a_restart(spark, store, state_partitions):
     # Files arrive largest path first, so a later copy of a match can take the
     # place of the one counted before; a restart falls between the arrivals.
     table = pq.read_table(f"{data_dir('odd')}/match_files.parquet").sort_by([("source_path", "descending")])
@@ -105,15 +109,26 @@ def test_coverage_snapshots_follow_arrivals_across_a_restart(spark):
     scratch = tempfile.mkdtemp(prefix="coverage-", dir="/tmp")
     out, checkpoint = f"{scratch}/out", f"{scratch}/checkpoint"
 
-    for path in paths[:2]:
-        _arrive(path, landing)
-    ST.coverage_stream(spark, landing, out, checkpoint, max_files_per_trigger=1).awaitTermination()
-    for path in paths[2:]:
-        _arrive(path, landing)
-    ST.coverage_stream(spark, landing, out, checkpoint, max_files_per_trigger=1).awaitTermination()
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if store:
+        spark.conf.set(key, store)
+    try:
+        for path in paths[:2]:
+            _arrive(path, landing)
+        ST.coverage_stream(spark, landing, out, checkpoint, max_files_per_trigger=1,
+                           state_partitions=state_partitions).awaitTermination()
+        for path in paths[2:]:
+            _arrive(path, landing)
+        ST.coverage_stream(spark, landing, out, checkpoint, max_files_per_trigger=1,
+                           state_partitions=state_partitions).awaitTermination()
+    finally:
+        if store:
+            spark.conf.unset(key)
 
     snaps = [tuple(r)[1:] for r in ST.coverage_snapshots(spark, out).orderBy("batch_id").collect()]
     assert len(snaps) == 4
+    if state_partitions:
+        assert len([d for d in os.listdir(f"{checkpoint}/state/0") if d.isdigit()]) == state_partitions
     con = duckdb.connect()
     for i, got in enumerate(snaps):
         files = ", ".join(f"'{p}'" for p in paths[: i + 1])
