@@ -7,10 +7,13 @@ as a file stream and handle each micro-batch in ``foreachBatch``:
   appends a commit row; readers only see committed attempts, so a batch that
   is replayed after a crash is neither lost nor counted twice, and nothing is
   ever deleted;
-* the set of seen match ids is a table, not streaming state: it lives on
-  shared storage and is consulted with a join per batch, so it can grow with
-  the archive without growing executor memory.  A watermark on game time would
-  be wrong here, because valid matches land weeks late or without a time.
+* what earlier batches received is keyed streaming state (match ids for
+  ingestion; match ids and per-player recent times for coverage), kept in
+  the checkpoint, so a batch updates only the keys it brings and never
+  rescans the archive.  With the RocksDB state store the state lives on
+  local disk rather than on the heap.  State is never expired: a watermark on
+  game time would be wrong here, because valid matches land weeks late or
+  without a time.
 """
 
 from __future__ import annotations
@@ -21,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanecast.constants import RANKED_QUEUE
+from lanecast.constants import DAY_MS, RANKED_QUEUE
 from lanecast.functions.scalars import fit_int
-from lanecast.operators.cohorts import recent_matches, role_focus
+from lanecast.operators.cohorts import focus_role, recent_matches, role_focus
 from lanecast.operators.extract import player_match
 from lanecast.operators.profiles import ranked_only, valid_roles_only
 from lanecast.sources.matches import parse_matches, player_level
@@ -121,36 +124,114 @@ def ingest_batch(batch: DataFrame, seen: DataFrame | None, as_of_ms: int, max_ag
     return considered, kept.select(*INGESTED_COLUMNS)
 
 
+INGEST_STATE = "landed_at timestamp, source_path string"
+INGEST_ROWS = "match_id string, source_path string, game_creation bigint, payload string, keep boolean"
+
+
+def ingest_candidates(parsed: DataFrame, as_of_ms: int, max_age_days: int = 90, queue_id: int = RANKED_QUEUE,
+                      roles: tuple[str, ...] | None = None) -> DataFrame:
+    """Accepted documents with ``keep``: ranked, recent (a missing time passes) and, with ``roles``, in focus.
+
+    Stateless, so it runs on a stream; :func:`ingest_batch` states the same
+    rules as filters over a static batch.
+    """
+    info = F.col("info")
+    cutoff = as_of_ms - max_age_days * DAY_MS
+    keep = (info["queueId"] == queue_id) & F.coalesce(info["gameCreation"] >= cutoff, F.lit(True))
+    if roles is not None:
+        wanted = [r.upper() for r in roles]
+        focus = F.exists("info.participants", lambda p: focus_role(p).isin(*wanted)) if wanted else F.lit(False)
+        keep = keep & F.coalesce(focus, F.lit(False))
+    return player_level(parsed).select(
+        "match_id", "source_path", "landed_at", info["gameCreation"].alias("game_creation"), "payload",
+        F.coalesce(keep, F.lit(False)).alias("keep"),
+    )
+
+
+def ingest_fold(key, chunks, state):
+    """Per match id: the first copy ever received passes on, later ones drop out.
+
+    Within one batch the earliest landed copy (then the smallest path) is the
+    one received first.  State keeps only that copy's landing time and path.
+    """
+    import pandas as pd
+
+    if state.exists:
+        for _ in chunks:
+            pass
+        return
+    best = None
+    for chunk in chunks:
+        top = chunk.sort_values(["landed_at", "source_path"], kind="mergesort").head(1)
+        if best is None or (top["landed_at"].iat[0], top["source_path"].iat[0]) < (best["landed_at"].iat[0], best["source_path"].iat[0]):
+            best = top
+    state.update((best["landed_at"].iat[0].to_pydatetime(), best["source_path"].iat[0]))
+    yield pd.DataFrame({
+        "match_id": [key[0]],
+        "source_path": [best["source_path"].iat[0]],
+        "game_creation": pd.array([best["game_creation"].iat[0]], dtype="Int64"),
+        "payload": [best["payload"].iat[0]],
+        "keep": [bool(best["keep"].iat[0])],
+    })
+
+
 def ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, as_of_ms: int,
                   max_age_days: int = 90, roles: tuple[str, ...] | None = None, available_now: bool = True,
                   max_files_per_trigger: int | None = None, processing_time: str | None = None,
-                  file_glob: str | None = None) -> StreamingQuery:
+                  file_glob: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start the ingestion stream over the Parquet files of ``landing_dir``.
 
-    Kept matches go to ``out_dir/matches``; ``file_glob`` limits which files of
-    the folder belong to the landing table.
-    Read the result with :func:`ingested_matches`.  Restarting with the same
+    Accepted documents are shuffled by match id into keyed streaming state,
+    which remembers every id received, so a batch touches only its own ids
+    and costs in proportion to its own size.  Considered ids go to
+    ``out_dir/seen`` and kept matches to ``out_dir/matches``; ``file_glob``
+    limits which files of the folder belong to the landing table.  Read the
+    result with :func:`ingested_matches`.  Restarting with the same
     ``checkpoint_dir`` and ``out_dir`` resumes without duplicates.
+    ``state_partitions`` is as in :func:`coverage_stream`.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    parsed = parse_matches(_landing_stream(spark, landing_dir, max_files_per_trigger, file_glob))
+    firsts = ingest_candidates(parsed, as_of_ms, max_age_days, roles=roles).groupBy("match_id").applyInPandasWithState(
+        ingest_fold, INGEST_ROWS, INGEST_STATE, "append", GroupStateTimeout.NoTimeout
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         if _already_done(session, out_dir, batch_id):
+            # Still run the state update, so the state of this batch exists.
+            batch.write.format("noop").mode("overwrite").save()
             return
         attempt = uuid.uuid4().hex
-        seen = committed_rows(session, out_dir, "seen")
-        considered, kept = ingest_batch(batch, seen, as_of_ms, max_age_days, roles=roles)
-        _append(considered, out_dir, "seen", batch_id, attempt)
-        _append(kept, out_dir, "matches", batch_id, attempt)
+        batch.persist()
+        try:
+            _append(batch.select("match_id"), out_dir, "seen", batch_id, attempt)
+            _append(batch.filter("keep").select(*INGESTED_COLUMNS), out_dir, "matches", batch_id, attempt)
+        finally:
+            batch.unpersist()
         _commit(session, out_dir, batch_id, attempt)
 
-    writer = _landing_stream(spark, landing_dir, max_files_per_trigger, file_glob).writeStream.foreachBatch(process)
+    writer = firsts.writeStream.foreachBatch(process).outputMode("append")
     writer = writer.option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return _start(spark, writer, state_partitions)
+
+
+def _start(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``, with ``state_partitions`` shuffle partitions when given."""
+    if state_partitions is None:
+        return writer.start()
+    # The query takes a copy of the settings when it starts.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def ingested_matches(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -312,15 +393,7 @@ def coverage_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    if state_partitions is None:
-        return writer.start()
-    # The query takes a copy of the settings when it starts.
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+    return _start(spark, writer, state_partitions)
 
 
 def coverage_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:

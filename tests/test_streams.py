@@ -179,3 +179,36 @@ def test_coverage_fold_counts_the_smallest_path_and_bounds_history():
     # A newer time pushes the tied pair out of the window: 10, 9, 8 is three games.
     assert _fold_rows(fold, ("p", "P", "TOP"), player, pd.DataFrame({"t": [10, 1]})) == (0, 0, 0, 0)
     assert list(player.value[2]) == [10, 9, 8]
+
+
+def test_ingest_fold_passes_the_first_copy_once():
+    import pandas as pd
+
+    def copies(rows):
+        return pd.DataFrame(rows, columns=["landed_at", "source_path", "game_creation", "payload", "keep"])
+
+    t1, t2 = pd.Timestamp("2026-01-02"), pd.Timestamp("2026-01-01")
+    state = _State()
+    out = list(ST.ingest_fold(("M1",), iter([copies([(t1, "a", 5, "x", True), (t2, "c", 5, "y", False), (t2, "b", 5, "z", True)])]), state))
+    assert len(out) == 1
+    assert out[0].iloc[0][["source_path", "payload", "keep"]].tolist() == ["b", "z", True]
+    # A copy arriving in a later batch, even an earlier landed one, is dropped.
+    assert list(ST.ingest_fold(("M1",), iter([copies([(t2, "a", 5, "w", True)])]), state)) == []
+
+
+def test_stream_keep_rule_matches_the_batch_filters(spark):
+    from lanecast.sources.matches import parse_matches
+
+    batch = spark.read.parquet(f"{data_dir('odd')}/match_files.parquet")
+    parsed = parse_matches(batch)
+    for roles in (None, ("utility", "Jungle"), ()):
+        _, kept = ST.ingest_batch(batch, None, AS_OF_MS, roles=roles)
+        want = sorted((r["match_id"], r["source_path"]) for r in kept.collect())
+        cand = ST.ingest_candidates(parsed, AS_OF_MS, roles=roles).toPandas()
+        firsts = cand.sort_values(["landed_at", "source_path"]).groupby("match_id").head(1)
+        got = sorted(zip(firsts.loc[firsts["keep"], "match_id"], firsts.loc[firsts["keep"], "source_path"]))
+        assert got == want
+        if roles == ():
+            assert not want
+        else:
+            assert want
