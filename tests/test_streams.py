@@ -212,3 +212,36 @@ def test_stream_keep_rule_matches_the_batch_filters(spark):
             assert not want
         else:
             assert want
+
+
+def _profile_flags(times, history_size, min_matches, deep):
+    """Brute force: rows within dense rank ``history_size``, newest first, and the two thresholds."""
+    newest = sorted(set(times), reverse=True)[:history_size]
+    games = sum(1 for t in times if t in newest)
+    return int(games >= min_matches), int(games >= max(deep, min_matches))
+
+
+def test_coverage_fold_history_equals_a_full_recount():
+    import pandas as pd
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    batches_of_times = st.lists(st.lists(st.integers(0, 30), max_size=12), min_size=1, max_size=6)
+
+    @settings(max_examples=200, deadline=None)
+    @given(batches_of_times, st.integers(1, 6), st.integers(1, 8), st.integers(1, 12))
+    def check(batches, history_size, min_matches, deep):
+        fold = ST.coverage_fold(history_size=history_size, min_matches=min_matches, deep=deep)
+        state = _State()
+        seen: list[int] = []
+        profiles = with_deep = 0
+        for batch in batches:
+            if not batch:
+                continue
+            out = _fold_rows(fold, ("p", "P", "MIDDLE"), state, pd.DataFrame({"t": batch}))
+            profiles, with_deep = profiles + out[2], with_deep + out[3]
+            seen += batch
+            assert (profiles, with_deep) == _profile_flags(seen, history_size, min_matches, deep)
+            assert len(state.value[2]) <= history_size
+
+    check()
