@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanecast.llm.tables import document_key, stored
+from lanecast.llm.tables import decided, document_key, stored
 from lanecast.llm.words import NOT_ALPHANUMERIC, Words, runs, slices
 
 FILTER_BITS = 24  # the benchmark's fingerprints are screened with a bitmap of this many bits as a power of two
@@ -137,3 +137,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
         "id",
         "digest",
     )
+
+
+def without_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` without those that :func:`contamination` calls contaminated."""
+    found = stored(contamination(documents, benchmark).where("contaminated").select("id", "digest"), "contaminated")
+    return decided(documents, found, "left_anti")

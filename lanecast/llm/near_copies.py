@@ -141,7 +141,7 @@ def tile_links(hashes: list[np.ndarray], percent: int) -> Iterator[tuple[int, in
 
 
 def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, tile_words: int = 1 << 20) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``documents(doc_id, text)``.
+    """``(doc_id, n_shingles, component_id, id)`` for every row of ``documents(doc_id, text)``.
 
     Words are runs of characters other than ASCII white space, with A-Z read
     as a-z.  A document's set holds its distinct ``size``-word shingles.  Two
@@ -151,7 +151,7 @@ def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, til
     A text that is null or has no words has an empty set and is alone.  Rows
     without an id are told apart by their text and get a negative component
     if no linked document has an id of its own; ``doc_id`` stays null for
-    them.  Repeated rows are returned as often as they occur.  Other columns
+    them, and ``id`` holds the key used instead.  Repeated rows are returned as often as they occur.  Other columns
     are ignored.  Sets are compared by 64-bit hashes of their shingles.
     """
     spark = documents.sparkSession
@@ -245,5 +245,19 @@ def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, til
     classes = linked.join(lowest, "component", "left").where("copies > 1 or lowest is not null").select("digest", F.coalesce("lowest", "first").alias("class"))
     classes = stored(classes, "classes")
     return described.join(classes, "digest", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("class", "id")).otherwise(F.col("id")).alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("class", "id")).otherwise(F.col("id")).alias("component_id"), "id"
     )
+
+
+def without_near_copies(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """``documents`` with one document of each group: the one with the smallest id.
+
+    Rows without an id count as smaller than all others.  A row that occurs
+    several times stays once.  Texts without words are all kept.
+    """
+    groups = near_copy_groups(documents, size, percent)
+    copies = stored(groups.where("component_id <> id").select(F.col("id").alias("_row_id")).distinct(), "copies")
+    kept = documents.withColumn("_row_id", document_key()).join(copies, "_row_id", "left_anti")
+    if not groups.groupBy("id").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["_row_id", "text"])
+    return kept.drop("_row_id")

@@ -31,6 +31,7 @@ from lanecast.llm.tables import buckets, document_key
 from lanecast.llm.words import Words, flat, lists, mix, runs, slices
 
 _POST = "part int, keys array<{}>, docs array<long>, places array<int>, known_docs array<long>, known_places array<int>"
+_ANSWERS = "part int, docs array<long>, places array<int>"
 _PLACES = "id long, places array<int>"
 
 
@@ -60,10 +61,20 @@ def boundaries(words: Words, rounds: int) -> np.ndarray:
     return at
 
 
-def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.Table:
-    order = np.argsort(docs, kind="stable")
+def _answers(docs: np.ndarray, places: np.ndarray, parts: int) -> pa.Table:
+    """Pack places by the part that gathers their document's answers."""
+    part = (mix(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((places, docs, part))
+    counts = np.bincount(part, minlength=parts)
+    used = np.flatnonzero(counts)
+    return pa.table({"part": used.astype(np.int32), "docs": lists(docs[order], counts[used]), "places": lists(places[order], counts[used])})
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """All places of each document in one row."""
+    docs, places = flat(table, "docs", "places")
     ids, counts = np.unique(docs, return_counts=True)
-    return pa.table({"id": ids, "places": lists(places[order], counts)})
+    return pa.table({"id": ids, "places": lists(places[np.argsort(docs, kind="stable")], counts)})
 
 
 def _post(found: list[tuple[np.ndarray, ...]], parts: int, every: bool) -> pa.RecordBatch:
@@ -112,7 +123,7 @@ def _posted(rows: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], parts: int
     return run
 
 
-def _shared(table: pa.Table) -> pa.Table:
+def _shared(table: pa.Table, parts: int) -> pa.Table:
     """Places whose key was posted more than once."""
     keys, docs, places, known, at = flat(table, "keys", "docs", "places", "known_docs", "known_places")
     order = np.argsort(keys)
@@ -121,10 +132,10 @@ def _shared(table: pa.Table) -> pa.Table:
     shared = np.zeros(len(keys), bool)
     shared[order[1:][same]] = True
     shared[order[:-1][same]] = True
-    return _by_document(np.concatenate((docs[shared], known)), np.concatenate((places[shared], at)))
+    return _answers(np.concatenate((docs[shared], known)), np.concatenate((places[shared], at)), parts)
 
 
-def _later(table: pa.Table) -> pa.Table:
+def _later(table: pa.Table, parts: int) -> pa.Table:
     """Places whose key was also posted for an earlier place."""
     keys, docs, places, known, at = flat(table, "keys", "docs", "places", "known_docs", "known_places")
     order = np.lexsort((places, docs, keys))
@@ -133,7 +144,7 @@ def _later(table: pa.Table) -> pa.Table:
     first[1:] = keys[1:] != keys[:-1]
     head = np.flatnonzero(first)[np.cumsum(first) - 1] if len(keys) else np.zeros(0, np.int64)
     later = (docs != docs[head]) | (places != places[head])
-    return _by_document(np.concatenate((docs[later], known)), np.concatenate((places[later], at)))
+    return _answers(np.concatenate((docs[later], known)), np.concatenate((places[later], at)), parts)
 
 
 def without_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
@@ -200,12 +211,12 @@ def without_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
                 kept.append(b" ".join(words).decode())
             yield pa.record_batch({"doc_id": piece.column("doc_id"), "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "kept": pa.array(kept, pa.string())})
 
-    def with_places(answers: DataFrame) -> DataFrame:
-        by_document = answers.groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
-        return texts.join(by_document, "id", "left")
+    def with_places(asked: DataFrame, decide: Callable[[pa.Table, int], pa.Table]) -> DataFrame:
+        answers = asked.groupBy("part").applyInArrow(lambda table: decide(table, parts), _ANSWERS)
+        return texts.join(answers.groupBy("part").applyInArrow(_by_document, _PLACES), "id", "left")
 
     asked = texts.mapInArrow(_posted(surroundings, parts, True), _POST.format("int"))
-    shared = with_places(asked.groupBy("part").applyInArrow(_shared, _PLACES))
+    shared = with_places(asked, _shared)
     asked = shared.mapInArrow(_posted(windows, parts, False), _POST.format("long"))
-    later = with_places(asked.groupBy("part").applyInArrow(_later, _PLACES))
+    later = with_places(asked, _later)
     return later.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")

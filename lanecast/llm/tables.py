@@ -29,3 +29,15 @@ def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 def buckets(spark: SparkSession) -> int:
     """How many parts to spread hashed keys over: follows the session's shuffle size."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def decided(documents: DataFrame, decisions: DataFrame, how: str = "left") -> DataFrame:
+    """Join ``decisions`` to the rows of ``documents`` that they were made for.
+
+    ``decisions`` has ``id`` and ``digest`` as the operators return them: the
+    document's key and the hash of its text.  A repeated row gets the decision
+    each time it occurs.
+    """
+    decisions = decisions.dropDuplicates(["id", "digest"]).withColumnsRenamed({"id": "_row_id", "digest": "_row_digest"})
+    keyed = documents.withColumns({"_row_id": document_key(), "_row_digest": F.xxhash64(F.col("text"))})
+    return keyed.join(decisions, ["_row_id", "_row_digest"], how).drop("_row_id", "_row_digest")
