@@ -2,11 +2,12 @@
 
 The join runs in four steps, none of which compares all documents:
 
-1. Each document posts the part of its shingles that any partner must also
-   have posted (with a similarity of 3/4, a little over a quarter of them),
-   rare ones first.  Copies of a set within one task post once.
-2. Documents meeting at a shingle are gathered under one leader.  Every pair
-   that can link meets under at least one leader.
+1. Each document posts so many of its shingles, rare ones first, that any two
+   partners have posted a tenth of them in common (with a similarity of 3/4,
+   about a third of all).  Copies of a set within one task post once.
+2. Documents that meet at a shingle are gathered under one leader; those that
+   meet others too seldom to have a partner are left out.  Every pair that
+   can link meets under at least one leader.
 3. A leader's documents form tiles.  Large ones are cut by size band and
    hash, so that no task holds more than a set amount of text; only bands
    whose sizes allow the similarity meet.
@@ -94,18 +95,26 @@ def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
-def _leaders(table: pa.Table) -> pa.Table:
-    """For every shingle posted by several documents, each of them with the one of lowest rank."""
+def _leaders(table: pa.Table, percent: int) -> pa.Table:
+    """For every shingle, the documents that may link through it, each with the one of lowest rank.
+
+    A document needs another there whose size allows the similarity.
+    ``times`` counts the shingles that gave the same pair.
+    """
     keys, docs, sizes = flat(table, "keys", "docs", "sizes")
-    order = np.lexsort((mix(docs.astype(np.uint64)), keys))
+    order = np.lexsort((sizes, keys))
+    keys, docs, sizes = keys[order], docs[order], sizes[order].astype(np.int64)
+    near = np.zeros(len(keys) + 1, bool)
+    near[1:-1] = (keys[1:] == keys[:-1]) & (sizes[:-1] * 100 >= sizes[1:] * percent)
+    kept = near[1:] | near[:-1]
+    keys, docs, sizes = keys[kept], docs[kept], sizes[kept]
+    order = np.lexsort((mix(docs.view(np.uint64)), keys))
     keys, docs, sizes = keys[order], docs[order], sizes[order]
     first = np.ones(len(keys), bool)
     first[1:] = keys[1:] != keys[:-1]
-    group = np.cumsum(first) - 1
-    shared = np.bincount(group)[group] > 1
-    pairs = np.stack((docs[first][group][shared], docs[shared], sizes[shared].astype(np.int64)), 1)
-    pairs = np.unique(pairs, axis=0) if len(pairs) else pairs.reshape(0, 3)
-    return pa.table({"leader": pairs[:, 0], "id": pairs[:, 1], "size": pairs[:, 2]})
+    pairs = np.stack((docs[first][np.cumsum(first) - 1], docs, sizes), 1) if len(keys) else np.zeros((0, 3), np.int64)
+    pairs, times = np.unique(pairs, axis=0, return_counts=True)
+    return pa.table({"leader": pairs[:, 0], "id": pairs[:, 1], "size": pairs[:, 2], "times": times.astype(np.int64)})
 
 
 def tile_links(hashes: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -166,7 +175,7 @@ def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, til
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
 
         def flush() -> pa.RecordBatch:
             keys, docs, counts = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -183,7 +192,7 @@ def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, til
                 if counts[i] and digest not in seen:
                     seen.add(digest)
                     fresh[i] = True
-            posted = (counts - (percent * counts + 99) // 100 + 1) * fresh
+            posted = (counts - (percent * counts + 99) // 100 + (counts + 9) // 10) * fresh
             place = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
             keep = place < np.repeat(posted, counts)
             ids = piece.column("id").to_numpy()
@@ -196,8 +205,15 @@ def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, til
 
     described = stored(texts.mapInArrow(sets, "id long, doc_id long, n_shingles long, digest long"), "sets")
     posted = texts.select("id", "text").mapInArrow(postings, "part int, keys array<long>, docs array<long>, sizes array<int>")
-    members = posted.groupBy("part").applyInArrow(_leaders, "leader long, id long, size long")
-    members = stored(members.distinct(), "members")
+    members = posted.groupBy("part").applyInArrow(lambda table: _leaders(table, percent), "leader long, id long, size long, times long")
+    members = stored(members.groupBy("leader", "id", "size").agg(F.sum("times").alias("times")), "members")
+    # Partners have the first tenth of what they share among their posted shingles; the smaller one's tenth counts.
+    met = members.groupBy("id", "size").agg(F.sum("times").alias("times"))
+    likely = met.where(F.col("times") * 1000 >= F.col("size") * percent).select("id")
+    members = stored(members.join(likely, "id").select("leader", "id", "size"), "likely")
+    # A leader that follows others hands its documents to one of them, so that fewer are gathered twice.
+    above = members.groupBy(F.col("id").alias("leader")).agg(F.min_by("leader", F.xxhash64("leader")).alias("above"))
+    members = stored(members.join(above, "leader", "left").select(F.coalesce("above", "leader").alias("leader"), "id", "size").distinct(), "gathered")
 
     # Cut what a leader gathered into tiles of bounded size.
     weights = members.groupBy("leader").agg(F.ceil(F.sum("size") / tile_words).cast("int").alias("cuts"))
