@@ -8,7 +8,7 @@ each match once.  Extraction itself does not de-duplicate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.scalars import fit_int
@@ -40,11 +40,20 @@ def archive_table(archived: DataFrame) -> DataFrame:
     )
 
 
-def merge_archive(new: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Stored archive rows updated with ``new``: a new copy replaces a stored one."""
-    if stored is None:
-        return new
-    return new.unionByName(stored.join(new.select("match_id"), "match_id", "left_anti"))
+def newest_copies(files: DataFrame) -> DataFrame:
+    """``(match_id, source_path, landed_at)`` of the copy to store for each match.
+
+    The latest landed file wins, then the smallest path.  Only these narrow
+    columns are compared; documents are fetched by path afterwards.
+    """
+    newest = Window.partitionBy("match_id").orderBy(F.desc("landed_at"), "source_path")
+    ranked = player_level(files).select("match_id", "source_path", "landed_at").withColumn("_n", F.row_number().over(newest))
+    return ranked.filter(F.col("_n") == 1).drop("_n")
+
+
+def replace_matches(stored: DataFrame, new: DataFrame, landed: DataFrame) -> DataFrame:
+    """``stored`` without the rows of the ``landed`` matches, and with the ``new`` rows instead."""
+    return stored.join(landed.select("match_id").distinct(), "match_id", "left_anti").unionByName(new)
 
 
 def participation_edges(archived: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def latest_matches(edges: DataFrame, count: int = 20) -> DataFrame:
 
 def latest_match_ids(edges: DataFrame, players: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` newest match ids of each listed player."""
-    return latest_matches(edges, count).join(players.select("puuid").distinct(), "puuid", "left_semi")
+    return latest_matches(edges.join(players.select("puuid").distinct(), "puuid", "left_semi"), count)
 
 
 def recent_matches(matches: DataFrame, as_of_ms: int, max_age_days: int = 90) -> DataFrame:

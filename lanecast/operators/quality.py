@@ -194,26 +194,28 @@ def profile_depth(profiles: DataFrame) -> DataFrame:
 
 def collection_projection(match_table: DataFrame, profiles: DataFrame, lobby: DataFrame,
                           viable: int = 100_000, good: int = 200_000) -> DataFrame:
-    """How many matches and profiles are needed to reach the training targets.
-
-    ``rate = complete_rows / (2 * matches)``; matches needed for a target are
-    ``int(target / rate / 2)``; profiles needed are
-    ``int(matches_needed_good * 10 / (matches / profiles))``.  NULL when
-    matches, profiles or the rate is zero.
+    """What is still to collect until the lobby table holds enough complete rows.
+
+    Each stored match has so far given ``complete_rows / matches`` complete
+    rows and brought ``profiles / matches`` profiles.  At these rates,
+    ``matches_to_viable`` and ``matches_to_good`` are the further matches
+    needed for each target, and ``profiles_to_viable`` and
+    ``profiles_to_good`` the profiles that come with them, rounded up.  A
+    target already reached needs 0; without any complete row an open target is
+    NULL.
     """
-    m = match_table.agg(F.count(F.lit(1)).alias("matches")).withColumn("_k", F.lit(0))
-    p = profiles.agg(F.count(F.lit(1)).alias("profiles")).withColumn("_k", F.lit(0))
-    c = lobby_coverage(lobby).select("complete_rows").withColumn("_k", F.lit(0))
-    # Three single-row aggregates paired on a constant key.
-    row = m.join(p, "_k").join(c, "_k").drop("_k")
-    ok = (F.col("matches") > 0) & (F.col("profiles") > 0) & (F.col("complete_rows") > 0)
-    rate = F.col("complete_rows").cast("double") / (F.col("matches").cast("double") * 2)
-    need_v = F.floor(F.lit(float(viable)) / F.col("coverage_rate") / 2)
-    need_g = F.floor(F.lit(float(good)) / F.col("coverage_rate") / 2)
-    per_profile = F.col("matches").cast("double") / F.col("profiles").cast("double")
-    out = row.withColumn("coverage_rate", F.when(ok, rate))
-    out = out.withColumn("matches_needed_viable", F.when(ok, need_v).cast("bigint"))
-    out = out.withColumn("matches_needed_good", F.when(ok, need_g).cast("bigint"))
-    out = out.withColumn("profiles_needed", F.when(ok, F.floor(F.col("matches_needed_good") * 10 / per_profile)).cast("bigint"))
-    return out.select("matches", "profiles", "complete_rows", "coverage_rate", "matches_needed_viable",
-                      "matches_needed_good", "profiles_needed")
+    counts = [
+        match_table.agg(F.count(F.lit(1)).alias("matches")),
+        profiles.agg(F.count(F.lit(1)).alias("profiles")),
+        lobby_coverage(lobby).select("complete_rows"),
+    ]
+    # Three single-row results paired on a constant key.
+    matches, stored, complete = (c.withColumn("_k", F.lit(0)) for c in counts)
+    row = matches.join(stored, "_k").join(complete, "_k").drop("_k")
+    found = []
+    for name, target in (("viable", viable), ("good", good)):
+        missing = F.greatest(F.lit(target) - F.col("complete_rows"), F.lit(0))
+        share = F.try_divide(missing.cast("double"), F.col("complete_rows"))
+        for what in ("matches", "profiles"):
+            found.append(F.when(missing == 0, 0).otherwise(F.ceil(share * F.col(what))).cast("bigint").alias(f"{what}_to_{name}"))
+    return row.select("matches", "profiles", "complete_rows", *found)

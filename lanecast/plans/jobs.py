@@ -29,7 +29,7 @@ from lanecast.operators import summaries as S
 from lanecast.plans.workspace import Workspace, workspace
 from lanecast.sources import lines
 from lanecast.sources.matches import parse_matches, rejects
-from lanecast.functions.scalars import fit_int
+from lanecast.functions.scalars import fit_int, option_set
 from lanecast.sources.sinks import write_csv
 from lanecast.streaming import ingest as ST
 
@@ -38,6 +38,9 @@ AS_OF_MS = 1_798_761_600_000
 # Files landed before 2026-11-01T00:00:00Z count as ingested by an earlier run.
 PREVIOUS_INGEST_BEFORE = "2026-11-01 00:00:00"
 FOCUS_ROLES = ("JUNGLE", "UTILITY")
+FOCUS_TEXT = " jungle, Utility,,"
+# A store refreshed monthly: files landed before this time came with the previous refresh.
+PREVIOUS_REFRESH_BEFORE = "2026-12-01 00:00:00"
 CAPPED_ROWS = 5000
 
 
@@ -166,6 +169,35 @@ def archive_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive(_ws(spark, tables_dir))
 
 
+def refresh_match_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the earlier files' matches, then bring the store up to date with the later ones.
+
+    A newly landed copy of a match replaces the stored one, together with its
+    player and team rows.  Returns the store after the refresh: each match
+    with its file, how the refresh changed it, and its rows in both tables.
+    """
+    ws = _ws(spark, tables_dir)
+    before = F.col("landed_at") < F.lit(PREVIOUS_REFRESH_BEFORE).cast("timestamp")
+    ws.table("refresh_rejects", lambda: rejects(matches(ws)))
+
+    def tables(step: str, files: DataFrame) -> dict[str, DataFrame]:
+        chosen = ws.table(f"{step}_copies", lambda: A.newest_copies(files))
+        documents = files.join(chosen.select("source_path"), "source_path", "left_semi")
+        return {"archive": chosen, "player": X.player_match(documents), "team": X.team_match(documents)}
+
+    first = {name: ws.table(f"store_1_{name}", lambda rows=rows: rows) for name, rows in tables("first", matches(ws).filter(before)).items()}
+    later = tables("later", matches(ws).filter(~before))
+    store = {name: ws.table(f"store_2_{name}", lambda name=name: A.replace_matches(first[name], later[name], later["archive"])) for name in first}
+    known, landed = (t.select("match_id", F.lit(True).alias(flag)) for t, flag in ((first["archive"], "_known"), (later["archive"], "_landed")))
+    rows = [store[name].groupBy("match_id").agg(F.count(F.lit(1)).alias(f"{name}_rows")) for name in ("player", "team")]
+    merged = store["archive"]
+    for other in (known, landed, *rows):
+        merged = merged.join(other, "match_id", "left")
+    change = F.when(F.col("_known").isNull(), "added").when(F.col("_landed"), "replaced").otherwise("kept")
+    counts = [F.coalesce(f"{name}_rows", F.lit(0)).cast("bigint").alias(f"{name}_rows") for name in ("player", "team")]
+    return merged.select("match_id", "source_path", "landed_at", change.alias("change"), *counts)
+
+
 def participation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edges(_ws(spark, tables_dir))
 
@@ -286,6 +318,22 @@ def snowball_seed_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample.matches.select("match_id", "puuid")
 
 
+def role_focus_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent ranked matches with a jungler or support, walking outwards from one named player."""
+    ws = _ws(spark, tables_dir)
+    named = lines.seed_line_players(ws.source("seed_lines")).orderBy("line_id").limit(1).select("puuid")
+    if named.isEmpty():
+        raise ValueError("the seed file names no player")
+    roles = tuple(spark.range(1).select(option_set(F.lit(FOCUS_TEXT)).alias("roles")).first().roles)
+    if "role-cohort" not in ws.memo:
+        ws.memo["role-cohort"] = C.snowball(
+            walk_archive(ws), edges(ws), named, max_hops=3, mode="explore", max_matches_per_player=100, roles=roles, tiers=None, as_of_ms=AS_OF_MS
+        )
+    sample = ws.memo["role-cohort"]
+    ws.table("role_cohort_players", lambda: sample.players)
+    return ws.table("role_cohort_matches", lambda: sample.matches)
+
+
 def quick_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _ws(spark, tables_dir)
     sample = _walk(ws, "quick", max_hops=3, mode="explore", max_matches_per_player=20, max_matches_total=1000,
@@ -323,6 +371,11 @@ def lane_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.lane_matchups(player_rows(_ws(spark, tables_dir)))
 
 
+def lane_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which champion beats which in each lane."""
+    return P.lane_counters(player_rows(_ws(spark, tables_dir)))
+
+
 def team_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcome(_ws(spark, tables_dir))
 
@@ -377,7 +430,7 @@ def _fit(ws: Workspace, name: str, table: DataFrame, params: dict) -> _Fit:
             empty = test.limit(0).drop("is_test").withColumn("probability", F.lit(None).cast("double"))
             memo[name] = _Fit(None, names, 0, empty.withColumn("prediction", F.lit(None).cast("int")))
             return memo[name]
-        model = M.train_gbt(train, params, features=names, rows=train_rows)
+        model = M.train_gbt(train, params, features=names)
         scored = ws.table(f"{name}_scores", lambda: M.predict_wins(model, test, features=names).drop("is_test"))
         memo[name] = _Fit(model, names, train_rows, scored)
     return memo[name]

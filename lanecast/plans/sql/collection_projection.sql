@@ -1,18 +1,15 @@
 -- uses: match_table, player_profiles, lobby_coverage
--- rate = complete rows per two stored matches; matches needed for a target
--- are floor(target / rate / 2); profiles needed scale the good target's
--- matches by ten profiles per matches-per-profile.
+-- Further matches and profiles until 100,000 and 200,000 lobby rows are
+-- complete, at the present number of complete rows for each.
 WITH r AS (
     SELECT (SELECT count(*) FROM match_table) AS matches, (SELECT count(*) FROM player_profiles) AS profiles,
         (SELECT complete_rows FROM lobby_coverage) AS complete_rows
-), g AS (
-    SELECT *, matches > 0 AND profiles > 0 AND complete_rows > 0 AS ok,
-        complete_rows::DOUBLE / (matches::DOUBLE * 2) AS rate
-    FROM r
+), m AS (
+    SELECT *, greatest(100000 - complete_rows, 0) AS to_viable, greatest(200000 - complete_rows, 0) AS to_good FROM r
 )
 SELECT matches, profiles, complete_rows,
-    CASE WHEN ok THEN rate END AS coverage_rate,
-    CASE WHEN ok THEN floor(100000.0 / rate / 2)::BIGINT END AS matches_needed_viable,
-    CASE WHEN ok THEN floor(200000.0 / rate / 2)::BIGINT END AS matches_needed_good,
-    CASE WHEN ok THEN floor(floor(200000.0 / rate / 2) * 10 / (matches::DOUBLE / profiles::DOUBLE))::BIGINT END AS profiles_needed
-FROM g
+    CASE WHEN to_viable = 0 THEN 0 ELSE ceil(to_viable::DOUBLE / nullif(complete_rows, 0) * matches) END::BIGINT AS matches_to_viable,
+    CASE WHEN to_viable = 0 THEN 0 ELSE ceil(to_viable::DOUBLE / nullif(complete_rows, 0) * profiles) END::BIGINT AS profiles_to_viable,
+    CASE WHEN to_good = 0 THEN 0 ELSE ceil(to_good::DOUBLE / nullif(complete_rows, 0) * matches) END::BIGINT AS matches_to_good,
+    CASE WHEN to_good = 0 THEN 0 ELSE ceil(to_good::DOUBLE / nullif(complete_rows, 0) * profiles) END::BIGINT AS profiles_to_good
+FROM m

@@ -7,8 +7,10 @@ stage also cuts the lineage, so a lost executor recomputes from the last
 written table instead of re-parsing the landing files.
 
 A workspace lives in a new folder below the session's shared folder
-(``spark.checkpoint.dir``).  Tables are keyed by name within one source
-folder; a workspace never writes outside its own folder.
+(``spark.checkpoint.dir``).  Tables are keyed by name within one state of a
+source folder: when files are added, changed or removed there, the next job
+starts a new workspace and so sees them.  A workspace never writes outside its
+own folder.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanecast.session import apply_recommended_conf, ensure_checkpoint_dir
 
-_WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
+_WORKSPACES: dict[tuple[str, str], tuple[tuple, "Workspace"]] = {}
 
 
 class Workspace:
@@ -58,11 +61,19 @@ class Workspace:
         return f"{self.root}/{name}-{uuid.uuid4().hex[:8]}"
 
 
+def folder_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Number of files below a folder, and a checksum of their names, times and sizes."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
+    state = F.expr("bit_xor(xxhash64(path, modificationTime, length))")
+    return tuple(files.select("path", "modificationTime", "length").agg(F.count(F.lit(1)), state).first())
+
+
 def workspace(spark: SparkSession, source_dir: str) -> Workspace:
-    """The workspace of this application for ``source_dir``, created on first use."""
+    """This application's workspace for the files that ``source_dir`` holds now."""
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
-    ws = _WORKSPACES.get(key)
-    if ws is None or ws.spark is not spark:
+    state = folder_state(spark, source_dir)
+    known, ws = _WORKSPACES.get(key, (None, None))
+    if ws is None or ws.spark is not spark or known != state:
         ws = Workspace(spark, source_dir)
-        _WORKSPACES[key] = ws
+        _WORKSPACES[key] = (state, ws)
     return ws

@@ -23,14 +23,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return text.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
 
 
+def seed_line_players(seed_lines: DataFrame) -> DataFrame:
+    """``(line_id, puuid)`` of the lines that name a player: cut at the first '#', trimmed, not blank."""
+    text = F.regexp_replace(F.regexp_replace(F.col("line"), r"(?s)#.*", ""), _EDGE_SPACE, "")
+    return seed_lines.select("line_id", text.alias("puuid")).filter(F.col("puuid") != "")
+
+
 def seed_set(seed_lines: DataFrame, require_rows: bool = True) -> DataFrame:
     """Distinct seed players: each line cut at its first '#', then trimmed.
 
     Blank results are dropped; case is kept.  An empty set is an error when
     ``require_rows`` (checked with one small action).
     """
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), r"(?s)#.*", ""), _EDGE_SPACE, "")
-    seeds = seed_lines.select(text.alias("puuid")).filter(F.col("puuid") != "").distinct()
+    seeds = seed_line_players(seed_lines).select("puuid").distinct()
     if require_rows and seeds.isEmpty():
         raise ValueError("the seed list is empty")
     return seeds

@@ -66,7 +66,7 @@ OBJECTIVES = ("baron", "champion", "dragon", "inhibitor", "riftHerald", "tower")
 # Columns of a landing table: one row per file.
 LANDING_COLUMNS = ("source_path", "landed_at", "payload")
 
-_JSON_WS = " \t\r\n"
+_END = "~end~"
 
 
 def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
@@ -110,15 +110,15 @@ def parse_document(payload: Column) -> tuple[Column, Column]:
     """Parse file text as exactly one JSON value.
 
     Returns ``(doc, ok)``: the parsed variant and whether the text held exactly
-    one JSON value with only white space around it.  Wrapping the text in
-    brackets makes the parser reject trailing text and a second value.
+    one JSON value with only white space around it.  The text is read as the
+    first element of an array that ends with a marker.  Text that closes the
+    array early, or adds a second value, keeps the marker from its place.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')))
     doc = F.try_variant_get(wrapped, "$[0]", "variant")
-    single = doc.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    tail = F.substring(F.rtrim(payload, F.lit(_JSON_WS)), -1, 1)
-    closed = ~J.is_object(doc) | (tail == "}")
-    return doc, single & closed
+    marked = F.try_variant_get(wrapped, "$[1]", "string") == _END
+    alone = F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return doc, F.coalesce(doc.isNotNull() & marked & alone, F.lit(False))
 
 
 # Keys read from each participant besides the counters and challenges.
@@ -194,24 +194,7 @@ def _reason(doc: Column, ok: Column, payload: Column, need_metadata: bool, need_
     return chain
 
 
-def spread_for_parsing(files: DataFrame) -> DataFrame:
-    """Spread the files over all cores when the scan yields fewer tasks than cores.
-
-    Parsing is CPU-bound.  A landing table written as a few large row groups
-    gives only a few scan tasks, leaving most cores idle; then a round-robin
-    repartition is cheaper than parsing serially.  A large table already has
-    more scan tasks than cores, so it is left as it is and never shuffled.
-    """
-    if files.isStreaming:
-        # A stream's batches are planned per trigger; they are parsed as they come.
-        return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
-
-
-def parse_matches(files: DataFrame, keep_payload: bool = True) -> DataFrame:
+def parse_matches(files: DataFrame, keep_payload: bool = True, partitions: int | None = None) -> DataFrame:
     """Typed, validated match documents from a landing DataFrame.
 
     Keeps files whose path ends in ``.json`` in any case.  Output columns:
@@ -226,16 +209,21 @@ def parse_matches(files: DataFrame, keep_payload: bool = True) -> DataFrame:
     * ``metadata`` and ``info``: typed structs, NULL fields where the JSON
       value was missing or of the wrong type;
     * ``payload`` when ``keep_payload``.
+
+    ``partitions`` spreads the files over so many tasks before parsing.  Set it
+    for a table written as a few large row groups, which would leave cores
+    idle; by default files are parsed where they are read.
     """
     spark = files.sparkSession
     # A repeated key keeps its last value instead of failing the document.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    files = spread_for_parsing(files)
+    if partitions is not None:
+        files = files.repartition(partitions)
     payload = F.col("payload")
     doc, ok = parse_document(payload)
-    staged = files.filter(is_json_file(F.col("source_path"))).select(
-        "source_path", "landed_at", payload, doc.alias("_doc"), ok.alias("_ok")
-    )
+    # A generator keeps later filters above the parse, so they don't repeat it.
+    parsed = F.inline(F.array(F.struct(doc.alias("_doc"), ok.alias("_ok"))))
+    staged = files.filter(is_json_file(F.col("source_path"))).select("source_path", "landed_at", payload, parsed)
     d = F.col("_doc")
     ok_c = F.col("_ok")
     info = F.struct(

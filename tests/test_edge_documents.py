@@ -260,6 +260,19 @@ def test_collection_projection(spark):
     matches = spark.range(1000).select(F.col("id").cast("string").alias("match_id"), F.lit(420).alias("queue_id"))
     profiles = spark.range(500).select(F.col("id").cast("string").alias("puuid"))
     lobby = spark.range(800).select(F.when(F.col("id") < 500, F.lit(1.0)).alias("ally_top_recent_winrate"))
+    # 500 complete rows from 1,000 matches: 99,500 more take 199,000 matches.
     row = Q.collection_projection(matches, profiles, lobby).first()
-    assert row["coverage_rate"] == 0.25
-    assert (row["matches_needed_viable"], row["matches_needed_good"], row["profiles_needed"]) == (200_000, 400_000, 2_000_000)
+    assert (row["matches_to_viable"], row["profiles_to_viable"]) == (199_000, 99_500)
+    assert (row["matches_to_good"], row["profiles_to_good"]) == (399_000, 199_500)
+    reached = Q.collection_projection(matches, profiles, lobby, viable=400, good=501).first()
+    assert (reached["matches_to_viable"], reached["profiles_to_viable"]) == (0, 0)
+    assert (reached["matches_to_good"], reached["profiles_to_good"]) == (2, 1)
+    none = Q.collection_projection(matches, profiles, lobby.limit(0)).first()
+    assert none["matches_to_viable"] is None
+
+
+@pytest.mark.parametrize("tail", ["]}", '] {"x":1}', '],{"x":1}', ',"~end~"'])
+def test_text_after_the_document_is_rejected(spark, tail):
+    # Deliberately damaged text, made up for the test.
+    m = land(spark, [("archive/a/NA1_1.json", json.dumps(clean_match()) + tail)])
+    assert [r["reject_player"] for r in m.collect()] == ["not_json"]

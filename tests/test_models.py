@@ -85,7 +85,7 @@ def test_boosted_trees_learn_a_planted_signal(spark):
     table = spark.createDataFrame(rows, "match_id string, team_id int, x1 double, x2 double, label double")
     split = FE.group_split(table)
     train, test = split.filter(~F.col("is_test")), split.filter(F.col("is_test"))
-    model = M.train_gbt(train, dict(M.TEAM_MODEL, maxIter=10), features=["x1", "x2"], rows=train.count())
+    model = M.train_gbt(train, dict(M.TEAM_MODEL, maxIter=10), features=["x1", "x2"], partitions=2)
     metrics = M.evaluate(M.predict_wins(model, test, features=["x1", "x2"]), 0).first()
     assert metrics["auc"] > 0.8 and metrics["accuracy"] > 0.75
     names = M.feature_importances(model, ["x1", "x2"]).collect()
