@@ -75,7 +75,7 @@ def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
 
         def flush() -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
-            slot = np.unique(values[counts >= max(8, documents // 500)] >> np.uint64(64 - FLAG_BITS)).astype(np.int64)
+            slot = np.unique(values[counts >= max(4, documents // 2000)] >> np.uint64(64 - FLAG_BITS)).astype(np.int64)
             return pa.record_batch({"word": slot >> 6, "bits": (np.int64(1) << (slot & 63))})
 
         for piece in slices(batches, "text"):
@@ -95,11 +95,22 @@ def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
-def _leaders(table: pa.Table, percent: int) -> pa.Table:
+def _pairs(leaders: np.ndarray, ids: np.ndarray, sizes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct pairs of leader and document, with their times added up."""
+    order = np.lexsort((ids, leaders))
+    leaders, ids, sizes, times = leaders[order], ids[order], sizes[order], times[order]
+    first = np.ones(len(ids), bool)
+    first[1:] = (ids[1:] != ids[:-1]) | (leaders[1:] != leaders[:-1])
+    at = np.flatnonzero(first)
+    return leaders[at], ids[at], sizes[at], np.add.reduceat(times, at) if len(at) else times
+
+
+def _leaders(table: pa.Table, percent: int, parts: int) -> pa.Table:
     """For every shingle, the documents that may link through it, each with the one of lowest rank.
 
     A document needs another there whose size allows the similarity.
-    ``times`` counts the shingles that gave the same pair.
+    ``times`` counts the shingles that gave the same pair.  The pairs are packed
+    by the part that adds them up.
     """
     keys, docs, sizes = flat(table, "keys", "docs", "sizes")
     order = np.lexsort((sizes, keys))
@@ -112,9 +123,16 @@ def _leaders(table: pa.Table, percent: int) -> pa.Table:
     keys, docs, sizes = keys[order], docs[order], sizes[order]
     first = np.ones(len(keys), bool)
     first[1:] = keys[1:] != keys[:-1]
-    pairs = np.stack((docs[first][np.cumsum(first) - 1], docs, sizes), 1) if len(keys) else np.zeros((0, 3), np.int64)
-    pairs, times = np.unique(pairs, axis=0, return_counts=True)
-    return pa.table({"leader": pairs[:, 0], "id": pairs[:, 1], "size": pairs[:, 2], "times": times.astype(np.int64)})
+    leaders = docs[first][np.cumsum(first) - 1] if len(keys) else docs
+    found = _pairs(leaders, docs, sizes, np.ones(len(docs), np.int64))
+    part = (mix(found[1].view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order, counts = np.argsort(part, kind="stable"), np.bincount(part, minlength=parts)
+    used = np.flatnonzero(counts)
+    return pa.table({"part": used.astype(np.int32)} | {name: lists(values[order], counts[used]) for name, values in zip(("leaders", "ids", "sizes", "times"), found, strict=True)})
+
+
+def _met(table: pa.Table) -> pa.Table:
+    return pa.table(dict(zip(("leader", "id", "size", "times"), _pairs(*flat(table, "leaders", "ids", "sizes", "times")), strict=True)))
 
 
 def tile_links(hashes: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -126,7 +144,7 @@ def tile_links(hashes: list[np.ndarray], percent: int) -> Iterator[tuple[int, in
     order = sorted(range(len(hashes)), key=lambda i: len(hashes[i]))
     sets = [hashes[i] for i in order]
     sizes = np.array([len(s) for s in sets])
-    width = min(4096, max(64, 1 << int(2 * sizes[-1]).bit_length()))
+    width = min(4096, max(64, 1 << int(2 * sizes.mean()).bit_length()))
     bits = np.zeros((len(sets), width), bool)
     bits[np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets) % np.uint64(width)] = True
     signature = np.packbits(bits, axis=1).view(np.uint64)
@@ -149,7 +167,7 @@ def tile_links(hashes: list[np.ndarray], percent: int) -> Iterator[tuple[int, in
                     yield order[i], order[j]
 
 
-def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, tile_words: int = 1 << 20) -> DataFrame:
+def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, tile_words: int = 1 << 22) -> DataFrame:
     """``(doc_id, n_shingles, component_id, id)`` for every row of ``documents(doc_id, text)``.
 
     Words are runs of characters other than ASCII white space, with A-Z read
@@ -205,8 +223,8 @@ def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, til
 
     described = stored(texts.mapInArrow(sets, "id long, doc_id long, n_shingles long, digest long"), "sets")
     posted = texts.select("id", "text").mapInArrow(postings, "part int, keys array<long>, docs array<long>, sizes array<int>")
-    members = posted.groupBy("part").applyInArrow(lambda table: _leaders(table, percent), "leader long, id long, size long, times long")
-    members = stored(members.groupBy("leader", "id", "size").agg(F.sum("times").alias("times")), "members")
+    members = posted.groupBy("part").applyInArrow(lambda table: _leaders(table, percent, parts), "part int, leaders array<long>, ids array<long>, sizes array<long>, times array<long>")
+    members = stored(members.groupBy("part").applyInArrow(_met, "leader long, id long, size long, times long"), "members")
     # Partners have the first tenth of what they share among their posted shingles; the smaller one's tenth counts.
     met = members.groupBy("id", "size").agg(F.sum("times").alias("times"))
     likely = met.where(F.col("times") * 1000 >= F.col("size") * percent).select("id")
