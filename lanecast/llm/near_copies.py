@@ -8,12 +8,15 @@ The join runs in four steps, none of which compares all documents:
 2. Documents that meet at a shingle are gathered under one leader; those that
    meet others too seldom to have a partner are left out.  Every pair that
    can link meets under at least one leader.
-3. A leader's documents form tiles.  Large ones are cut by size band and
-   hash, so that no task holds more than a set amount of text; only bands
-   whose sizes allow the similarity meet.
-4. In a tile, hashed bitmap signatures bound each overlap from above.  Pairs
-   that pass, and aren't connected yet, are decided by exact intersection of
-   sorted arrays.
+3. A leader's documents form a tile, where hashed bitmap signatures bound
+   each overlap from above.  Only the signatures travel here, a fraction of
+   the text.  Documents that may be similar, directly or through others, form
+   one group.
+4. Every group's texts are gathered once.  Pairs that aren't connected yet are
+   decided by exact intersection of sorted arrays.
+
+Large tiles and groups are cut by size band and hash, so that no task holds
+more than a set amount; only bands whose sizes allow the similarity meet.
 """
 
 from __future__ import annotations
@@ -135,6 +138,62 @@ def _met(table: pa.Table) -> pa.Table:
     return pa.table(dict(zip(("leader", "id", "size", "times"), _pairs(*flat(table, "leaders", "ids", "sizes", "times")), strict=True)))
 
 
+def signatures(hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """A bitmap of each row's set, with two to four bits for every shingle."""
+    widths = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(2 * counts, 1))).astype(np.int64))
+    ends = np.cumsum(widths)
+    bits = np.zeros(int(widths.sum()), bool)
+    bits[np.repeat(ends - widths, counts) + (hashes & np.repeat(widths - 1, counts).astype(np.uint64)).astype(np.int64)] = True
+    offsets = np.concatenate(([0], ends // 8)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(np.packbits(bits, bitorder="little"))])
+
+
+def possible_links(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> Iterator[tuple[int, int]]:
+    """Links that connect all sets whose signatures allow the similarity: indexes ``(i, j)``.
+
+    Each bit that a set has and another lacks stands for a shingle or more that
+    they don't share.  Wider signatures are folded to the width of the smaller set's.
+    """
+    order = np.argsort(sizes, kind="stable")
+    sizes = sizes[order].astype(np.int64)
+    widths = np.array([len(bitmaps[i]) // 8 for i in order])
+    group = np.arange(len(order))
+    for width in np.unique(widths):
+        begin, end = np.searchsorted(widths, width), np.searchsorted(widths, width, "right")
+        reach = int(np.searchsorted(sizes, sizes[end - 1] * 100 // percent, "right"))
+        folded = []
+        for wide in np.unique(widths[begin:reach]):
+            raw = b"".join(bitmaps[order[i]] for i in range(begin, reach) if widths[i] == wide)
+            folded.append(np.bitwise_or.reduce(np.frombuffer(raw, np.uint64).reshape(-1, wide // width, width), axis=1))
+        bits = np.concatenate(folded)
+        for i in range(begin, end):
+            to = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
+            others = i + 1 + np.flatnonzero(group[i + 1 : to] != group[i])
+            alone = np.bitwise_count(bits[i - begin] & ~bits[others - begin]).sum(1, dtype=np.int64)
+            others = others[(sizes[i] - alone) * (100 + percent) >= percent * (sizes[i] + sizes[others])]
+            if len(others):
+                joined, first = np.unique(group[others], return_index=True)
+                yield from ((int(order[i]), int(order[j])) for j in others[first])
+                group[np.isin(group, joined)] = group[i]
+
+
+def _tiles(members: DataFrame, percent: int, most: int) -> DataFrame:
+    """``(id, tile)``: the documents of each leader in ``members(leader, id, size)``, in tiles of bounded size."""
+    weights = members.groupBy("leader").agg(F.ceil(F.sum("size") / most).cast("int").alias("cuts"))
+    band = F.floor(F.log(F.col("size").cast("double")) / F.lit(math.log(100 / percent))).cast("int")
+    own = F.struct(F.col("band").alias("band"), F.pmod(F.xxhash64("id"), F.col("cuts")).alias("cut"))
+    other = F.struct(F.col("near").alias("band"), F.col("with").alias("cut"))
+    whole = members.join(weights.where("cuts = 1"), "leader").select("id", F.xxhash64("leader").alias("tile"))
+    large = (
+        members.join(weights.where("cuts > 1"), "leader")
+        .withColumn("band", band)
+        .withColumn("near", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
+        .withColumn("with", F.explode(F.expr("sequence(0L, cuts - 1L)")))
+        .select("id", F.xxhash64("leader", F.least(own, other), F.greatest(own, other)).alias("tile"))
+    )
+    return whole.union(large).distinct()
+
+
 def tile_links(hashes: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect every group of similar sets: indexes ``(i, j)``.
 
@@ -188,8 +247,8 @@ def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, til
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            _, counts, digests = shingle_sets(piece.column("text"), size)
-            yield pa.record_batch({"id": piece.column("id"), "doc_id": piece.column("doc_id"), "n_shingles": counts.astype(np.int64), "digest": digests.view(np.int64)})
+            hashes, counts, digests = shingle_sets(piece.column("text"), size)
+            yield pa.record_batch({"id": piece.column("id"), "doc_id": piece.column("doc_id"), "n_shingles": counts.astype(np.int64), "digest": digests.view(np.int64), "bitmap": signatures(hashes, counts)})
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -221,7 +280,7 @@ def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, til
         if any(len(x[0]) for x in held):
             yield flush()
 
-    described = stored(texts.mapInArrow(sets, "id long, doc_id long, n_shingles long, digest long"), "sets")
+    described = stored(texts.mapInArrow(sets, "id long, doc_id long, n_shingles long, digest long, bitmap binary"), "sets")
     posted = texts.select("id", "text").mapInArrow(postings, "part int, keys array<long>, docs array<long>, sizes array<int>")
     members = posted.groupBy("part").applyInArrow(lambda table: _leaders(table, percent, parts), "part int, leaders array<long>, ids array<long>, sizes array<long>, times array<long>")
     members = stored(members.groupBy("part").applyInArrow(_met, "leader long, id long, size long, times long"), "members")
@@ -233,21 +292,29 @@ def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, til
     above = members.groupBy(F.col("id").alias("leader")).agg(F.min_by("leader", F.xxhash64("leader")).alias("above"))
     members = stored(members.join(above, "leader", "left").select(F.coalesce("above", "leader").alias("leader"), "id", "size").distinct(), "gathered")
 
-    # Cut what a leader gathered into tiles of bounded size.
-    weights = members.groupBy("leader").agg(F.ceil(F.sum("size") / tile_words).cast("int").alias("cuts"))
-    ratio = math.log(100 / percent)
-    band = F.floor(F.log(F.col("size").cast("double")) / F.lit(ratio)).cast("int")
-    own = F.struct(F.col("band").alias("band"), F.pmod(F.xxhash64("id"), F.col("cuts")).alias("cut"))
-    other = F.struct(F.col("near").alias("band"), F.col("with").alias("cut"))
-    whole = members.join(weights.where("cuts = 1"), "leader").select("id", F.xxhash64("leader").alias("tile"))
-    large = (
-        members.join(weights.where("cuts > 1"), "leader")
-        .withColumn("band", band)
-        .withColumn("near", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
-        .withColumn("with", F.explode(F.expr("sequence(0L, cuts - 1L)")))
-        .select("id", F.xxhash64("leader", F.least(own, other), F.greatest(own, other)).alias("tile"))
-    )
-    tiles = whole.union(large).distinct()
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, ids, sizes, bitmaps = None, [], [], []
+
+        def found() -> pa.RecordBatch:
+            pairs = list(possible_links(np.array(sizes), bitmaps, percent))
+            return pa.record_batch({"a": pa.array([ids[i] for i, _ in pairs], pa.int64()), "b": pa.array([ids[j] for _, j in pairs], pa.int64())})
+
+        for batch in batches:
+            for now, *row in zip(*(batch.column(name).to_pylist() for name in ("tile", "id", "n_shingles", "bitmap")), strict=True):
+                if now != tile:
+                    if len(ids) > 1:
+                        yield found()
+                    tile, ids, sizes, bitmaps = now, [], [], []
+                for held, value in zip((ids, sizes, bitmaps), row, strict=True):
+                    held.append(value)
+        if len(ids) > 1:
+            yield found()
+
+    # Tiles grow with the corpus, so these joins shuffle at every size.
+    signed = _tiles(members, percent, tile_words).hint("merge").join(described.where("n_shingles > 0").select("id", "n_shingles", "bitmap"), "id")
+    alike = components(signed.repartition("tile").sortWithinPartitions("tile").mapInArrow(screen, "a long, b long"))
+    groups = members.select("id", "size").distinct().join(alike, F.col("id") == F.col("node")).select(F.col("component").alias("leader"), "id", "size")
+    tiles = _tiles(stored(groups, "groups"), percent, tile_words)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, held, digests = None, [], []
@@ -269,7 +336,7 @@ def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, til
         if len(held) > 1:
             yield found()
 
-    filled = tiles.join(texts.select("id", "text"), "id").select("tile", "text")
+    filled = tiles.hint("merge").join(texts.select("id", "text"), "id").select("tile", "text")
     links = filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
     group = components(links)
 
