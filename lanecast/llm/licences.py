@@ -59,6 +59,11 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}-]+"), lambda w: w != "")
 
 
+def _paragraphs(text: Column) -> Column:
+    """The lines of a text with their words, as structs; each line is split once."""
+    return F.transform(F.split(text, r"\n", -1), lambda line: F.struct(line.alias("line"), _words(line).alias("words")))
+
+
 def _grams(words: Column) -> Column:
     """Words, and pairs of neighbours."""
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
@@ -69,7 +74,7 @@ def _similarity(words: Column, template: Column) -> Column:
     return F.size(F.array_intersect(words, template)) / F.size(F.array_union(words, template))
 
 
-def licence_notices(documents: DataFrame, sample: int = 300, features: int = 1 << 16, least: float = 0.5, overlap: float = 0.6) -> DataFrame:
+def licence_notices(documents: DataFrame, sample: int = 300, features: int = 1 << 14, least: float = 0.5, overlap: float = 0.6) -> DataFrame:
     """``(doc_id, notices)`` for every row of ``documents(doc_id, text)``.
 
     Paragraphs are the lines of a text.  ``notices`` lists, in order, the
@@ -85,25 +90,27 @@ def licence_notices(documents: DataFrame, sample: int = 300, features: int = 1 <
     spark = documents.sparkSession
     families = sorted(TEMPLATES)
     rows = documents.select("doc_id", document_key().alias("id"), F.xxhash64(F.col("text")).alias("digest"), F.col("text").cast("string").alias("text"))
-    lines = F.split("text", r"\n", -1)
     templates = spark.createDataFrame([(f, t) for f in families for t in TEMPLATES[f]], "family string, template string")
     templates = templates.select("family", F.array_distinct(_words(F.col("template"))).alias("template"))
+    wordings = [r.template for r in templates.collect()]
 
     # The unknown class: paragraphs that resemble no template.
     drawn = F.broadcast(rows.where("text is not null").select("id").orderBy(F.xxhash64("id"), "id").limit(sample).distinct())
-    ordinary = rows.join(drawn, "id").select(F.explode(lines).alias("line")).where("line <> ''")
-    known = F.array(*(F.array_distinct(_words(F.lit(t))) for f in families for t in TEMPLATES[f]))
-    ordinary = ordinary.where(~F.exists(known, lambda t: _similarity(F.array_distinct(_words(F.col("line"))), t) >= overlap / 2))
+    ordinary = rows.join(drawn, "id").select(F.inline(_paragraphs(F.col("text")))).where("size(words) > 0")
+    ordinary = ordinary.withColumn("distinct", F.array_distinct("words"))
+    known = F.array(*(_similarity(F.col("distinct"), F.array(*map(F.lit, t))) for t in wordings))
+    ordinary = ordinary.where(F.array_max(known) < overlap / 2)
     examples = spark.createDataFrame([(float(i + 1), t) for i, f in enumerate(families) for t in TEMPLATES[f]] + [(0.0, t) for t in OTHER], "label double, line string")
-    examples = examples.withColumn("weight", F.when(F.col("label") > 0, 20.0).otherwise(1.0)).union(ordinary.select(F.lit(0.0), "line", F.lit(1.0)))
+    examples = examples.select("label", _words(F.col("line")).alias("words"), F.when(F.col("label") > 0, 20.0).otherwise(1.0).alias("weight"))
+    examples = examples.union(ordinary.select(F.lit(0.0), "words", F.lit(1.0)))
     hashed = HashingTF(numFeatures=features, binary=True, inputCol="grams", outputCol="features")
-    examples = stored(hashed.transform(examples.withColumn("grams", _grams(_words(F.col("line"))))).select("label", "weight", "features"), "examples")
+    examples = stored(hashed.transform(examples.withColumn("grams", _grams(F.col("words")))).select("label", "weight", "features"), "examples")
     model = LogisticRegression(family="multinomial", maxIter=40, regParam=0.001, weightCol="weight").fit(examples.coalesce(2).cache())
 
-    paragraphs = rows.select("id", "digest", F.posexplode(lines).alias("paragraph", "line")).where("line <> ''")
-    scored = model.transform(hashed.transform(paragraphs.withColumn("grams", _grams(_words(F.col("line")))))).where("prediction > 0")
+    paragraphs = rows.select("id", "digest", F.posexplode(_paragraphs(F.col("text"))).alias("paragraph", "of")).where("size(of.words) > 0")
+    scored = model.transform(hashed.transform(paragraphs.withColumn("grams", _grams(F.col("of.words"))))).where("prediction > 0")
     probability = F.array_max(vector_to_array("probability"))
-    found = scored.select("id", "digest", "paragraph", F.array_distinct(_words(F.col("line"))).alias("words"), F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int")).alias("family"), probability.alias("probability"))
+    found = scored.select("id", "digest", "paragraph", F.array_distinct("of.words").alias("words"), F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int")).alias("family"), probability.alias("probability"))
     confirmed = (
         found.where(F.col("probability") >= least)
         .join(F.broadcast(templates), "family")
