@@ -17,7 +17,9 @@ def components(links: DataFrame) -> DataFrame:
     written tables; only the count of changed labels comes to the driver.
     """
     links = links.where("a <> b")
-    edges = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "edges")
+    # Both directions come from one pass: links found anew for each could differ, as they may depend on row order.
+    both = F.array(F.struct(F.col("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    edges = stored(links.select(F.inline(both)).distinct(), "edges")
     labels = stored(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("component")), "labels")
     changed = 1
     while changed:
