@@ -226,6 +226,61 @@ def tile_links(hashes: list[np.ndarray], percent: int) -> Iterator[tuple[int, in
                     yield order[i], order[j]
 
 
+def screened(signed: DataFrame, percent: int) -> DataFrame:
+    """Possible links ``(a, b)`` between the ids of each tile of ``signed(tile, id, n_shingles, bitmap)``.
+
+    Only links that connect each group are returned, and which ones depends on
+    the order of rows.  The sort fixes it, so that a task repeated after a
+    lost executor returns the same links.
+    """
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, ids, sizes, bitmaps = None, [], [], []
+
+        def found() -> pa.RecordBatch:
+            pairs = list(possible_links(np.array(sizes), bitmaps, percent))
+            return pa.record_batch({"a": pa.array([ids[i] for i, _ in pairs], pa.int64()), "b": pa.array([ids[j] for _, j in pairs], pa.int64())})
+
+        for batch in batches:
+            for now, *row in zip(*(batch.column(name).to_pylist() for name in ("tile", "id", "n_shingles", "bitmap")), strict=True):
+                if now != tile:
+                    if len(ids) > 1:
+                        yield found()
+                    tile, ids, sizes, bitmaps = now, [], [], []
+                for held, value in zip((ids, sizes, bitmaps), row, strict=True):
+                    held.append(value)
+        if len(ids) > 1:
+            yield found()
+
+    return signed.repartition("tile").sortWithinPartitions("tile", "id", "n_shingles", "bitmap").mapInArrow(screen, "a long, b long")
+
+
+def compared(filled: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between the set digests of each tile of ``filled(tile, id, text)``, in fixed order like ``screened``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, held, digests = None, [], []
+
+        def found() -> pa.RecordBatch:
+            pairs = list(tile_links(held, percent)) if len(held) > 1 else []
+            return pa.record_batch({"a": pa.array([digests[i] for i, _ in pairs], pa.int64()), "b": pa.array([digests[j] for _, j in pairs], pa.int64())})
+
+        for piece in slices(batches, "text"):
+            hashes, counts, digest = shingle_sets(piece.column("text"), size)
+            ends = np.cumsum(counts)
+            for i, now in enumerate(piece.column("tile").to_pylist()):
+                if now != tile:
+                    if len(held) > 1:
+                        yield found()
+                    tile, held, digests = now, [], []
+                held.append(hashes[ends[i] - counts[i] : ends[i]].copy())
+                digests.append(int(digest[i].view(np.int64)))
+        if len(held) > 1:
+            yield found()
+
+    return filled.repartition("tile").sortWithinPartitions("tile", "id", "text").mapInArrow(compare, "a long, b long")
+
+
 def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, tile_words: int = 1 << 22) -> DataFrame:
     """``(doc_id, n_shingles, component_id, id)`` for every row of ``documents(doc_id, text)``.
 
@@ -292,53 +347,14 @@ def near_copy_groups(documents: DataFrame, size: int = 5, percent: int = 75, til
     above = members.groupBy(F.col("id").alias("leader")).agg(F.min_by("leader", F.xxhash64("leader")).alias("above"))
     members = stored(members.join(above, "leader", "left").select(F.coalesce("above", "leader").alias("leader"), "id", "size").distinct(), "gathered")
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, ids, sizes, bitmaps = None, [], [], []
-
-        def found() -> pa.RecordBatch:
-            pairs = list(possible_links(np.array(sizes), bitmaps, percent))
-            return pa.record_batch({"a": pa.array([ids[i] for i, _ in pairs], pa.int64()), "b": pa.array([ids[j] for _, j in pairs], pa.int64())})
-
-        for batch in batches:
-            for now, *row in zip(*(batch.column(name).to_pylist() for name in ("tile", "id", "n_shingles", "bitmap")), strict=True):
-                if now != tile:
-                    if len(ids) > 1:
-                        yield found()
-                    tile, ids, sizes, bitmaps = now, [], [], []
-                for held, value in zip((ids, sizes, bitmaps), row, strict=True):
-                    held.append(value)
-        if len(ids) > 1:
-            yield found()
-
     # Tiles grow with the corpus, so these joins shuffle at every size.
     signed = _tiles(members, percent, tile_words).hint("merge").join(described.where("n_shingles > 0").select("id", "n_shingles", "bitmap"), "id")
-    alike = components(signed.repartition("tile").sortWithinPartitions("tile").mapInArrow(screen, "a long, b long"))
+    alike = components(screened(signed, percent))
     groups = members.select("id", "size").distinct().join(alike, F.col("id") == F.col("node")).select(F.col("component").alias("leader"), "id", "size")
     tiles = _tiles(stored(groups, "groups"), percent, tile_words)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, held, digests = None, [], []
-
-        def found() -> pa.RecordBatch:
-            pairs = list(tile_links(held, percent)) if len(held) > 1 else []
-            return pa.record_batch({"a": pa.array([digests[i] for i, _ in pairs], pa.int64()), "b": pa.array([digests[j] for _, j in pairs], pa.int64())})
-
-        for piece in slices(batches, "text"):
-            hashes, counts, digest = shingle_sets(piece.column("text"), size)
-            ends = np.cumsum(counts)
-            for i, now in enumerate(piece.column("tile").to_pylist()):
-                if now != tile:
-                    if len(held) > 1:
-                        yield found()
-                    tile, held, digests = now, [], []
-                held.append(hashes[ends[i] - counts[i] : ends[i]].copy())
-                digests.append(int(digest[i].view(np.int64)))
-        if len(held) > 1:
-            yield found()
-
-    filled = tiles.hint("merge").join(texts.select("id", "text"), "id").select("tile", "text")
-    links = filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
-    group = components(links)
+    filled = tiles.hint("merge").join(texts.select("id", "text"), "id").select("tile", "id", "text")
+    group = components(compared(filled, size, percent))
 
     first = described.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     linked = first.join(group, first.digest == group.node, "left")
