@@ -29,8 +29,10 @@ from lanecast.llm.words import slices
 STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
 _CODES = 28  # letters a-z, anything between words, and other letters
 _SIGNS = "".join(map(re.escape, STANDS_FOR))
-_SWAPPED = re.compile(rf"(?<!\S)(?=[{_SIGNS}]*[a-z])(?=[a-z]*[{_SIGNS}])[a-z{_SIGNS}]{{2,23}}[a-z0-9@$€](?=[.,;:?!]*(?:\s|$))")
-_SPACED = re.compile(r"(?<![^\s])(?:[^\W_]([ ._*-]))(?:[^\W_]\1){2,22}[^\W_](?![^\s.,;:?!])")
+# Whatever can't belong to the disguise bounds it: white space, quotes, brackets, hyphens and so on.
+_SWAPPED = re.compile(rf"(?<![^\W_])(?<![{_SIGNS}])(?=[{_SIGNS}]*[a-z])(?=[a-z]*[{_SIGNS}])[a-z{_SIGNS}]{{2,23}}[a-z0-9@$€](?![{_SIGNS}]*[^\W_])")
+# The letter of a contraction ("it's", "i'm") isn't part of a spelled-out word beside it.
+_SPACED = re.compile(r"(?<![^\W_])(?<![^\W_]['’])(?:[^\W_]([ ._*-]))(?:[^\W_]\1){1,22}[^\W_](?![^\W_]|['’](?!s\b)[^\W_])")
 _STRETCHED = re.compile(r"[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -97,10 +99,15 @@ def restorer(model: np.ndarray):
         # "a" and "i" before a spelled-out word may be words of their own.
         return restored(letters) + (f" {letters[0]} {restored(letters[1:])}" if letters[0] in "ai" else "")
 
+    def swapped(token: str) -> str:
+        # A bracket or bar before a word may stand for a letter or for itself.
+        bare = token.lstrip("(!|+")
+        return restored(token) + (f" {restored(bare)}" if bare != token else "")
+
     def restore(text: str) -> str:
         text = text.lower()
         text = _SPACED.sub(lambda m: spelled(m[0][::2]), text)
-        text = _SWAPPED.sub(lambda m: restored(m[0]), text)
+        text = _SWAPPED.sub(lambda m: swapped(m[0]), text)
         return _STRETCHED.sub(lambda m: restored(m[0]), text)
 
     return restore
