@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -32,15 +33,32 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+# Names that tell the state of a page or article, not what the element holds.
+STATE = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled))(?!\S)", re.I)
 _DROP = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+@dataclass(eq=False)
+class Part:
+    """An open element: whether it looks like furniture, its unlinked words, and whether an article begins in it."""
+
+    name: str
+    side: bool
+    words: int = 0
+    leads: bool = False
+
+
 def text_blocks(page: str) -> list[tuple[str, list[float], bool]]:
-    """Blocks of a page in order: text, features, and whether its tag is marked ``data-keep``."""
-    blocks: list[tuple[str, int, int, bool, bool, bool, bool]] = []
-    open_parts: list[tuple[str, bool]] = []
+    """Blocks of a page in order: text, features, and whether its tag is marked ``data-keep``.
+
+    A form or named container that looks like furniture but holds most of the
+    page's unlinked words, and the start of its article, wraps the page.
+    """
+    blocks: list[tuple[str, int, int, list[Part], bool, bool, bool]] = []
+    open_parts: list[Part] = []
+    whole = Part("", False)
     held: list[str] = []
     linked: list[str] = []
     link = marked = heading = False
@@ -50,8 +68,11 @@ def text_blocks(page: str) -> list[tuple[str, list[float], bool]]:
     def close() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         if text:
-            names = [name for name, _ in open_parts]
-            blocks.append((text, text.count(" ") + 1, len("".join(linked).split()), any(side for _, side in open_parts), "article" in names or "main" in names, heading, marked))
+            names = [part.name for part in open_parts]
+            n, links = text.count(" ") + 1, len("".join(linked).split())
+            for part in (whole, *open_parts):
+                part.words += max(0, n - links)
+            blocks.append((text, n, links, [part for part in open_parts if part.side], "article" in names or "main" in names, heading, marked))
         held.clear()
         linked.clear()
 
@@ -69,22 +90,33 @@ def text_blocks(page: str) -> list[tuple[str, list[float], bool]]:
             close()
             heading = not end and name in ("h1", "h2", "h3", "h4", "h5", "h6")
             marked = not end and "data-keep" in rest
+            begins = not end and name == "h1"
             if name in SECTION:
                 if not end:
-                    named = " ".join("".join(m) for m in _NAMES.findall(rest))
-                    outside = name == "header" and not any(part in ("article", "main") for part, _ in open_parts)
-                    open_parts.append((name, name in SIDE or outside or bool(FURNITURE.search(named))))
+                    named = bool(FURNITURE.search(STATE.sub(" ", " ".join("".join(m) for m in _NAMES.findall(rest)))))
+                    outside = name == "header" and not any(part.name in ("article", "main") for part in open_parts)
+                    open_parts.append(Part(name, name in SIDE or outside or named))
+                    begins = name == "main" or name == "article" and not named
                 else:
                     for i in range(len(open_parts) - 1, -1, -1):
-                        if open_parts[i][0] == name:
+                        if open_parts[i].name == name:
                             del open_parts[i:]
                             break
+            if begins:
+                for part in (whole, *open_parts):
+                    part.leads = True
     held.append(page[at:])
     close()
+
+    def wraps(part: Part) -> bool:
+        # Without any sign of where the article begins, a form must hold more than a few lines.
+        begun = part.leads if whole.leads else part.name == "form" and part.words >= 50
+        return begun and part.name not in SIDE - {"form"} and 2 * part.words > whole.words
+
     around = [(0, 0), *((n, links) for _, n, links, *_ in blocks), (0, 0)]
     return [
-        (text, [float(x) for n, links in around[i : i + 3] for x in (n, links / max(n, 1))] + [float(side), float(main), float(heading)], keep)
-        for i, (text, _, _, side, main, heading, keep) in enumerate(blocks)
+        (text, [float(x) for n, links in around[i : i + 3] for x in (n, links / max(n, 1))] + [float(not all(map(wraps, sides))), float(main), float(heading)], keep)
+        for i, (text, _, _, sides, main, heading, keep) in enumerate(blocks)
     ]
 
 
@@ -115,6 +147,9 @@ LABELLED = (
     <p data-keep>When the rain comes I turn back, make tea and write down what is left of the morning's ideas.</p>""",
     """<ul><li><a href=1>Start</a><li><a href=2>Archive of all letters</a><li><a href=3>Guest book</a></ul><h2 data-keep>Letter from the coast</h2>
     <p data-keep>Dear friends, the boats are back in the harbour and the whole village smells of tar and fresh paint again.</p><p data-keep>Come soon!</p>""",
+    """<form id="aspnetForm"><div class="menu"><a href=/>Home</a> <a href=/n>News</a></div><div class="layout has-sidebar"><h1 data-keep>Library opens on Sundays</h1>
+    <p data-keep>From next month on, readers can borrow and return books on Sundays between noon and six in the evening.</p><p data-keep>Entry is free.</p></div>
+    <div class="sidebar">Visit our small shop for cards, maps and pens.</div></form>""",
 )
 
 

@@ -1,6 +1,7 @@
 """Nearest vectors, page text and token counts on small made-up rows."""
 
 import os
+import re
 import tempfile
 
 import numpy as np
@@ -39,6 +40,19 @@ def test_page_text(spark):
     assert text[:5] == ["A & B\n\nFirst paragraph goes on – here.\n\nShort."] * 2 + [""] * 3 and len(text) == 6
 
 
+def test_page_text_in_wrappers_that_look_like_furniture(spark):
+    article = "<h1>Harbour news</h1><p>The ferry leaves an hour later from Monday on, since the tide is low in the morning.</p><p>Tickets stay valid.</p>"
+    comments = "<div id=comments>" + "<article class=comment-body><p>I have taken this ferry for many years and it was never late before.</p></article>" * 4 + "</div>"
+    plain = "<p>" + "The ferry leaves an hour later from Monday on, since the tide is low. " * 5 + "</p>"
+    pages = [f"<form action=/><nav><a href=/>Home</a></nav>{article}<div class=footer>Imprint of the harbour office</div></form>"]
+    pages += [f"<div class='content has-sidebar'>{article}</div>", f"<article class='post comments-open'>{article}</article>", f"<div class='sidebar-right'><main>{article}</main></div>"]
+    pages += [f"<article>{article}</article>{comments}", f"<form>{plain}</form>"]
+    found = main_text(spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")).collect()
+    text = [r.text for r in sorted(found, key=lambda r: r.page_id)]
+    expected = "\n\n".join(re.findall(r"<(?:h1|p)>([^<]+)", article))
+    assert text == [expected] * 5 + [plain[3:-5]]
+
+
 def test_token_counts_and_cache(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["Hello world, it's 2024!", None, "", "a<|endoftext|>b", "日本    x\n\n  y", "Hello world, it's 2024!", "z" * 5000]
