@@ -42,7 +42,7 @@ def nearest_vectors(
     vectors drawn by a hash of their id.
 
     Rows without an id, and vectors that are null, zero, of another length
-    than the first pivot or hold a null or non-finite number take no part.
+    than most or hold a null or non-finite number take no part.
     Rows that repeat an id and its vector count once.  With fewer than ``k``
     candidates all are returned.
     """
@@ -54,11 +54,12 @@ def nearest_vectors(
         return df.where("vec_id is not null and embedding is not null").where(fine).select(F.col("vec_id").cast("long").alias("vec_id"), values.alias("embedding"))
 
     rows, asked = usable(vectors), usable(queries)
-    drawn = [r.embedding for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()]
-    if not drawn:
+    usual = rows.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = len(drawn[0])
-    sights = np.array([v for v in drawn if len(v) == width])
+    width = usual.width
+    drawn = rows.where(F.size("embedding") == width).orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots)
+    sights = np.array([r.embedding for r in drawn.collect()])
     sights = sights / np.linalg.norm(sights, axis=1, keepdims=True)
     kept = min(kept, len(sights))
     rows, asked = (df.where(F.size("embedding") == width).dropDuplicates(["vec_id", "embedding"]) for df in (rows, asked))

@@ -6,6 +6,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lanecast.llm.neighbours import nearest_vectors
@@ -31,6 +32,14 @@ def test_nearest_vectors_match_all_pairs(spark):
     assert nearest_vectors(vectors.limit(0), vectors).count() == 0
 
 
+def test_nearest_vectors_have_the_usual_length(spark):
+    first = spark.range(40).orderBy(F.xxhash64("id")).first().id
+    values = np.random.default_rng(0).normal(size=(40, 8)).tolist()
+    vectors = spark.createDataFrame([(i, v[:3] if i == first else v) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(vectors, vectors).collect()
+    assert {r.query_id for r in found} == set(range(40)) - {first} and len(found) == 39 * 5
+
+
 def test_page_text(spark):
     page = """<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>First   paragraph<br>goes on &#8211; here.<p>Short.</article>
     <div class="comments"><p>I was here first, said the reader of this page.</p></div><footer>Imprint</footer><script>x("<p>no</p>")</script></body>"""
