@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.llm import neighbours, pages
+from lanecast.llm.clusters import clustered
 from lanecast.llm.contamination import contamination
 from lanecast.llm.licences import licence_notices
 from lanecast.llm.mixing import mixing_rates
@@ -17,6 +18,7 @@ from lanecast.llm.repeats import without_repeats
 from lanecast.llm.secrets import PATTERNS, secret_spans
 from lanecast.llm.tokens import count_tokens
 from lanecast.llm.toxicity import with_toxicity
+from lanecast.llm.warc import read_archives, write_archives
 from lanecast.session import shared_dir
 
 # Target share of tokens by language.
@@ -110,3 +112,17 @@ def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence families that each document's paragraphs grant."""
     found = licence_notices(table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.array_sort(F.array_distinct(F.col("notices.family"))).alias("families"), "notices")
+
+
+def centroid_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty clusters of the vectors, with the distance of each and the inertia of its cluster."""
+    found = clustered(table(spark, tables_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as its record in WARC files says, after writing and reading them."""
+    folder = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
+    write_archives(table(spark, tables_dir, "pages"), folder, "2026-05-01T00:00:00Z")
+    records = read_archives(spark, folder, payloads=False).where("problem is null")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
