@@ -52,10 +52,12 @@ def solo_tiers(entries: DataFrame, queue_type: str = SOLO_QUEUE_TYPE) -> DataFra
 
     "First" is the smallest ``entry_pos``.  A player looked up twice can have
     two entries at the same position; the newest lookup (``fetched_at``) is
-    the service's current answer and wins, then the tier decides.
+    the service's current answer and wins, then the alphabetically first tier;
+    an entry without one comes last.
     """
     solo = F.col("queue_type") == queue_type
-    order = F.when(solo, F.struct("entry_pos", (-F.unix_micros("fetched_at")).alias("newest"), F.upper("tier").alias("t")))
+    newest = (-F.unix_micros("fetched_at")).alias("newest")
+    order = F.when(solo, F.struct("entry_pos", newest, F.col("tier").isNull().alias("unknown"), F.upper("tier").alias("t")))
     return entries.groupBy("puuid").agg(F.min_by(F.upper("tier"), order).alias("tier"))
 
 

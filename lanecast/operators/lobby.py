@@ -63,11 +63,12 @@ def team_rosters(players: DataFrame) -> DataFrame:
     return rosters.select(*flat)
 
 
-def lobby_outcome(players: DataFrame, teams: DataFrame) -> DataFrame:
+def lobby_outcome(players: DataFrame, teams: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per ranked team row that has a roster, with both line-ups.
 
     ``teams`` is the team table (or its ranked outcome form); ``players``
     the player rows with positions.  A match stored twice repeats its rows.
+    ``extra`` names columns of ``teams`` to carry along, after the others.
 
     Everything keys on the match.  Player rows are shuffled once by
     ``match_id``; the rosters of each team and the list of a match's rosters
@@ -79,7 +80,7 @@ def lobby_outcome(players: DataFrame, teams: DataFrame) -> DataFrame:
     slots = _slot_columns("ally")
     per_match = rosters.groupBy("match_id").agg(F.collect_list(F.struct("team_id", *slots)).alias("_rosters"))
     labels = ranked_only(teams).select(
-        "match_id", "queue_id", F.col("team_id").cast("int").alias("team_id"), "team_side", "team_win"
+        "match_id", "queue_id", F.col("team_id").cast("int").alias("team_id"), "team_side", "team_win", *extra
     )
     joined = labels.join(per_match, "match_id", "inner")
 
@@ -93,29 +94,31 @@ def lobby_outcome(players: DataFrame, teams: DataFrame) -> DataFrame:
         "match_id", "queue_id", "team_id", "team_side", "team_win",
         *[F.col("_own")[c].alias(c) for c in slots],
         *[F.col("_enemy")[c].alias(c.replace("ally_", "enemy_", 1)) for c in slots],
+        *extra,
     )
 
 
-def with_profiles(lobby: DataFrame, profiles: DataFrame) -> DataFrame:
+def with_profiles(lobby: DataFrame, profiles: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Attach each slot's profile for its player in that slot's role.
 
     The ten slots of every lobby row go into long form and meet the profiles
     in one join on ``(puuid, role)``; a pivot brings them back to one row per
     ``(match_id, team_id)``, which joins back to the lobby rows (duplicated
     rows of a match stored twice get the same values).  Missing profiles give
-    NULLs.
+    NULLs.  ``also`` names columns of both inputs that must be equal too, such
+    as the time for which a profile holds.
     """
     slots = []
     for side in SIDES:
         for r in ROLES:
             slots.append(F.struct(F.lit(f"{side}_{r.lower()}").alias("slot"), F.lit(r).alias("role"),
                                   F.col(f"{side}_{r.lower()}_puuid").alias("puuid")))
-    long = lobby.select("match_id", "team_id", F.explode(F.array(*slots)).alias("s")).select(
-        "match_id", "team_id", "s.slot", "s.role", "s.puuid"
+    long = lobby.select("match_id", "team_id", *also, F.explode(F.array(*slots)).alias("s")).select(
+        "match_id", "team_id", *also, "s.slot", "s.role", "s.puuid"
     ).filter(F.col("puuid").isNotNull())
-    prof = profiles.select("puuid", "role", *[F.col(src).alias(stat) for stat, src in PROFILE_STATS])
-    attached = long.join(prof, ["puuid", "role"], "inner")
-    cells = attached.groupBy("match_id", "team_id").agg(
+    prof = profiles.select("puuid", "role", *also, *[F.col(src).alias(stat) for stat, src in PROFILE_STATS])
+    attached = long.join(prof, ["puuid", "role", *also], "inner")
+    cells = attached.groupBy("match_id", "team_id", *also).agg(
         *[
             F.max(F.when(F.col("slot") == f"{side}_{r.lower()}", F.col(stat))).alias(f"{side}_{r.lower()}_{stat}")
             for r in ROLES
@@ -123,8 +126,8 @@ def with_profiles(lobby: DataFrame, profiles: DataFrame) -> DataFrame:
             for stat, _ in PROFILE_STATS
         ]
     )
-    out = lobby.join(cells, ["match_id", "team_id"], "left")
-    return out.select(*LOBBY_COLUMNS, *PROFILE_COLUMNS)
+    out = lobby.join(cells, ["match_id", "team_id", *also], "left")
+    return out.select(*LOBBY_COLUMNS, *also, *PROFILE_COLUMNS)
 
 
 DELTA_STATS = (

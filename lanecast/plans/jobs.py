@@ -23,6 +23,7 @@ from lanecast.operators import extract as X
 from lanecast.operators import features as FE
 from lanecast.operators import lobby as L
 from lanecast.operators import models as M
+from lanecast.operators import prematch as PM
 from lanecast.operators import profiles as P
 from lanecast.operators import quality as Q
 from lanecast.operators import summaries as S
@@ -106,6 +107,22 @@ def seeds(ws: Workspace) -> DataFrame:
     return ws.table("seeds", lambda: lines.seed_set(ws.source("seed_lines")))
 
 
+def joint_matches(ws: Workspace) -> DataFrame:
+    """Typed documents of the open archive and of the closed circuits together."""
+    circuits = ws.table("circuit_matches", lambda: parse_matches(ws.source("circuit_files")))
+    return matches(ws).unionByName(circuits)
+
+
+def joint_player_rows(ws: Workspace) -> DataFrame:
+    """Player rows of the open archive and the closed circuits."""
+    return ws.table("joint_player_rows", lambda: X.player_match(joint_matches(ws), with_position=True))
+
+
+def joint_team_table(ws: Workspace) -> DataFrame:
+    """Team rows of the open archive and the closed circuits."""
+    return ws.table("joint_team_match", lambda: X.team_match(joint_matches(ws)))
+
+
 def walk_archive(ws: Workspace) -> DataFrame:
     """Archive columns the cohort walk needs."""
     return archived(ws).select(

@@ -1,50 +1,34 @@
 -- uses: player_rows
--- Wider recent form per (player, role): the newest ten ranked games (dense
--- rank, ties kept), with lane differences averaged over each game's lane
--- opponents, KDA dividing by one when deaths is zero, and the champion of the
--- newest game (ties by match id, then name) as the main champion.
+-- What a player is known for in a role, from the newest ten ranked games (dense
+-- rank, ties kept): the champion played most (ties by name), the KDA of all
+-- these games together, and mean differences to every lane opponent.
 WITH base AS (
-    SELECT * FROM player_rows WHERE queue_id = 420 AND role IN ('TOP', 'JUNGLE', 'MIDDLE', 'BOTTOM', 'UTILITY')
-), lanes AS (
-    SELECT a.match_id, a.source_path, a.participant_pos,
-        avg(a.gold_earned::BIGINT - b.gold_earned) AS gold_diff,
-        avg(a.total_cs::BIGINT - b.total_cs) AS cs_diff,
-        avg(a.vision_score::BIGINT - b.vision_score) AS vision_diff
+    SELECT *, dense_rank() OVER (PARTITION BY puuid, role ORDER BY game_creation DESC) AS recency
+    FROM player_rows WHERE queue_id = 420 AND role IN ('TOP', 'JUNGLE', 'MIDDLE', 'BOTTOM', 'UTILITY')
+), champions AS (
+    SELECT puuid, role, champion_name, count(*) AS n,
+        row_number() OVER (PARTITION BY puuid, role ORDER BY count(*) DESC, champion_name COLLATE "binary") AS place
+    FROM base WHERE recency <= 10 GROUP BY puuid, role, champion_name
+), form AS (
+    SELECT puuid, role, count(*) FILTER (recency <= 10) AS games_used, count(*) AS games_available,
+        avg(CASE WHEN win THEN 1.0 ELSE 0.0 END) FILTER (recency <= 10)::DOUBLE AS win_rate,
+        (sum(kills + assists) FILTER (recency <= 10))::DOUBLE / greatest(1, sum(deaths) FILTER (recency <= 10)) AS kda,
+        avg(early_gold_xp_adv) FILTER (recency <= 10) AS early_lead
+    FROM base GROUP BY puuid, role
+), leads AS (
+    SELECT a.puuid, a.role,
+        avg(a.gold_earned::BIGINT - b.gold_earned)::DOUBLE AS gold_lead,
+        avg(a.total_cs::BIGINT - b.total_cs)::DOUBLE AS cs_lead,
+        avg(a.vision_score::BIGINT - b.vision_score)::DOUBLE AS vision_lead
     FROM base AS a
     LEFT JOIN base AS b
         ON b.match_id = a.match_id AND b.role = a.role AND b.team_id = CASE WHEN a.team_id = 100 THEN 200 ELSE 100 END
-    GROUP BY a.match_id, a.source_path, a.participant_pos
-), ranked AS (
-    SELECT *, dense_rank() OVER (PARTITION BY puuid, role ORDER BY game_creation DESC) AS recency FROM base
-), recent AS (
-    SELECT r.*, l.gold_diff, l.cs_diff, l.vision_diff
-    FROM ranked AS r
-    LEFT JOIN lanes AS l ON l.match_id = r.match_id AND l.source_path = r.source_path AND l.participant_pos = r.participant_pos
-    WHERE r.recency <= 10
-), available AS (
-    SELECT puuid, role, count(*)::INTEGER AS games_available FROM base GROUP BY puuid, role
+    WHERE a.recency <= 10
+    GROUP BY a.puuid, a.role
 )
-SELECT g.puuid, g.role, a.games_available, g.games_used, g.main_champion_name, g.win_rate, g.avg_kills, g.avg_deaths,
-    g.avg_assists, g.avg_kda, g.avg_gold_earned, g.avg_gold_per_min, g.avg_damage_to_champions, g.avg_damage_per_min,
-    g.avg_total_cs, g.avg_cs10, g.avg_vision_score, g.avg_vision_score_per_min, g.avg_turret_takedowns,
-    g.avg_inhibitor_takedowns, g.avg_gold_diff_vs_lane, g.avg_cs_diff_vs_lane, g.avg_vision_diff_vs_lane,
-    g.avg_early_gold_xp_adv, g.avg_laning_gold_xp_adv, g.avg_max_cs_adv_lane, g.avg_vision_score_adv_lane
-FROM (
-    SELECT puuid, role,
-        count(*)::INTEGER AS games_used,
-        (list(champion_name ORDER BY game_creation DESC, match_id COLLATE "binary", champion_name COLLATE "binary"))[1] AS main_champion_name,
-        avg(CASE WHEN win THEN 1.0 ELSE 0.0 END)::DOUBLE AS win_rate,
-        avg(kills)::DOUBLE AS avg_kills, avg(deaths)::DOUBLE AS avg_deaths, avg(assists)::DOUBLE AS avg_assists,
-        avg((kills + assists)::DOUBLE / CASE WHEN deaths = 0 THEN 1.0 ELSE deaths::DOUBLE END) AS avg_kda,
-        avg(gold_earned)::DOUBLE AS avg_gold_earned, avg(gold_per_min) AS avg_gold_per_min,
-        avg(damage_to_champions)::DOUBLE AS avg_damage_to_champions, avg(damage_per_min) AS avg_damage_per_min,
-        avg(total_cs)::DOUBLE AS avg_total_cs, avg(lane_minions_first10) AS avg_cs10,
-        avg(vision_score)::DOUBLE AS avg_vision_score, avg(vision_score_per_min) AS avg_vision_score_per_min,
-        avg(turret_takedowns)::DOUBLE AS avg_turret_takedowns, avg(inhibitor_takedowns)::DOUBLE AS avg_inhibitor_takedowns,
-        avg(gold_diff)::DOUBLE AS avg_gold_diff_vs_lane, avg(cs_diff)::DOUBLE AS avg_cs_diff_vs_lane,
-        avg(vision_diff)::DOUBLE AS avg_vision_diff_vs_lane,
-        avg(early_gold_xp_adv) AS avg_early_gold_xp_adv, avg(laning_gold_xp_adv) AS avg_laning_gold_xp_adv,
-        avg(max_cs_adv_lane) AS avg_max_cs_adv_lane, avg(vision_score_adv_lane) AS avg_vision_score_adv_lane
-    FROM recent GROUP BY puuid, role HAVING count(*) >= 5
-) AS g
-JOIN available AS a ON a.puuid = g.puuid AND a.role = g.role
+SELECT f.puuid, f.role, f.games_available, f.games_used, c.champion_name AS main_champion,
+    c.n / f.games_used AS main_champion_share, f.win_rate, f.kda, l.gold_lead, l.cs_lead, l.vision_lead, f.early_lead
+FROM form AS f
+JOIN champions AS c ON c.puuid = f.puuid AND c.role = f.role AND c.place = 1
+JOIN leads AS l ON l.puuid = f.puuid AND l.role = f.role
+WHERE f.games_used >= 5
