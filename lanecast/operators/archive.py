@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from lanecast.functions.scalars import fit_int
 from lanecast.sources.matches import player_level
 
+# A landing file is known by its path and landing time.
+FILE_KEY = ["source_path", "landed_at"]
 ARCHIVE_COLUMNS = ("match_id", "source_path", "game_creation", "queue_id", "payload")
 
 
-def distinct_matches(matches: DataFrame) -> DataFrame:
-    """Player-level documents, one per ``match_id``: the smallest ``source_path`` wins.
+def distinct_matches(matches: DataFrame, order: tuple[str, ...] = ("source_path",)) -> DataFrame:
+    """Player-level documents, one per ``match_id``: the smallest ``source_path``, or other ``order``, wins.
 
     One shuffle on ``match_id``; the partial aggregate keeps only one row per
     id and partition before the exchange.  Keeps every column of ``matches``.
     """
     docs = player_level(matches)
     others = [c for c in docs.columns if c not in ("match_id", "source_path")]
-    best = F.min_by(F.struct("source_path", *others), F.col("source_path"))
+    best = F.min_by(F.struct("source_path", *others), F.struct(*order))
     return docs.groupBy("match_id").agg(best.alias("d")).select("match_id", "d.*")
 
 
@@ -51,11 +53,6 @@ def newest_copies(files: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_n") == 1).drop("_n")
 
 
-def replace_matches(stored: DataFrame, new: DataFrame, landed: DataFrame) -> DataFrame:
-    """``stored`` without the rows of the ``landed`` matches, and with the ``new`` rows instead."""
-    return stored.join(landed.select("match_id").distinct(), "match_id", "left_anti").unionByName(new)
-
-
 def participation_edges(archived: DataFrame) -> DataFrame:
     """Player-match edges from ``metadata.participants`` of archived documents.
 
@@ -90,3 +87,14 @@ def unseen(df: DataFrame, seen: DataFrame, key: str | list[str]) -> DataFrame:
     """Rows of ``df`` whose key is not in ``seen``."""
     keys = [key] if isinstance(key, str) else list(key)
     return df.join(seen.select(*keys).distinct(), keys, "left_anti")
+
+
+def new_files(files: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of landing table ``files`` that ``new`` lists by :data:`FILE_KEY`.
+
+    Their landing times bound the scan, so that payloads of older files are
+    neither read nor shuffled.
+    """
+    first, last = new.agg(F.min("landed_at"), F.max("landed_at")).first()
+    span = F.col("landed_at").between(F.lit(first), F.lit(last)) if first is not None else F.lit(False)
+    return files.filter(span).join(new, FILE_KEY, "left_semi")

@@ -25,8 +25,10 @@ from lanecast.operators import lobby as L
 from lanecast.operators import models as M
 from lanecast.operators import prematch as PM
 from lanecast.operators import profiles as P
+from lanecast.operators import ratings as R
 from lanecast.operators import quality as Q
 from lanecast.operators import summaries as S
+from lanecast.plans.store import MatchStore
 from lanecast.plans.workspace import Workspace, workspace
 from lanecast.sources import lines
 from lanecast.sources.matches import parse_matches, rejects
@@ -43,13 +45,15 @@ FOCUS_TEXT = " jungle, Utility,,"
 # A store refreshed monthly: files landed before this time came with the previous refresh.
 PREVIOUS_REFRESH_BEFORE = "2026-12-01 00:00:00"
 CAPPED_ROWS = 5000
+# 2026-12-01T00:00:00Z: matches from here on are forecast from the ones before.
+FORECAST_FROM_MS = 1_796_083_200_000
 
 
 # Stage tables ---------------------------------------------------------------
 
 def matches(ws: Workspace) -> DataFrame:
     """Typed, validated documents of every ``.json`` landing file."""
-    return ws.table("matches", lambda: parse_matches(ws.source("match_files")))
+    return ws.parsed("match_files", parse_matches)
 
 
 def player_rows(ws: Workspace) -> DataFrame:
@@ -109,8 +113,13 @@ def seeds(ws: Workspace) -> DataFrame:
 
 def joint_matches(ws: Workspace) -> DataFrame:
     """Typed documents of the open archive and of the closed circuits together."""
-    circuits = ws.table("circuit_matches", lambda: parse_matches(ws.source("circuit_files")))
-    return matches(ws).unionByName(circuits)
+    circuits = ws.parsed("circuit_files", parse_matches)
+    return matches(ws).withColumn("origin", F.lit(0)).unionByName(circuits.withColumn("origin", F.lit(1)))
+
+
+def joint_archived(ws: Workspace) -> DataFrame:
+    """One typed document per match id of both, without its text."""
+    return ws.table("joint_archive", lambda: A.distinct_matches(joint_matches(ws).drop("payload"), ("source_path", "origin")))
 
 
 def joint_player_rows(ws: Workspace) -> DataFrame:
@@ -123,6 +132,12 @@ def joint_team_table(ws: Workspace) -> DataFrame:
     return ws.table("joint_team_match", lambda: X.team_match(joint_matches(ws)))
 
 
+def prematch(ws: Workspace) -> DataFrame:
+    """Training rows whose features were known before the match, from both archives."""
+    lobbies = lambda: PM.prematch_lobby(joint_player_rows(ws), joint_team_table(ws))
+    return ws.table("prematch_training_set", lambda: PM.prematch_training_set(lobbies()))
+
+
 def walk_archive(ws: Workspace) -> DataFrame:
     """Archive columns the cohort walk needs."""
     return archived(ws).select(
@@ -194,23 +209,18 @@ def refresh_match_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     with its file, how the refresh changed it, and its rows in both tables.
     """
     ws = _ws(spark, tables_dir)
-    before = F.col("landed_at") < F.lit(PREVIOUS_REFRESH_BEFORE).cast("timestamp")
-    ws.table("refresh_rejects", lambda: rejects(matches(ws)))
-
-    def tables(step: str, files: DataFrame) -> dict[str, DataFrame]:
-        chosen = ws.table(f"{step}_copies", lambda: A.newest_copies(files))
-        documents = files.join(chosen.select("source_path"), "source_path", "left_semi")
-        return {"archive": chosen, "player": X.player_match(documents), "team": X.team_match(documents)}
-
-    first = {name: ws.table(f"store_1_{name}", lambda rows=rows: rows) for name, rows in tables("first", matches(ws).filter(before)).items()}
-    later = tables("later", matches(ws).filter(~before))
-    store = {name: ws.table(f"store_2_{name}", lambda name=name: A.replace_matches(first[name], later[name], later["archive"])) for name in first}
-    known, landed = (t.select("match_id", F.lit(True).alias(flag)) for t, flag in ((first["archive"], "_known"), (later["archive"], "_landed")))
-    rows = [store[name].groupBy("match_id").agg(F.count(F.lit(1)).alias(f"{name}_rows")) for name in ("player", "team")]
-    merged = store["archive"]
-    for other in (known, landed, *rows):
-        merged = merged.join(other, "match_id", "left")
-    change = F.when(F.col("_known").isNull(), "added").when(F.col("_landed"), "replaced").otherwise("kept")
+    if "match_store" not in ws.memo:
+        store = MatchStore(spark, ws.new_folder("match_store"))
+        files = ws.source("match_files")
+        first = store.refresh(files.filter(F.col("landed_at") < F.lit(PREVIOUS_REFRESH_BEFORE).cast("timestamp")))
+        known = store.table("copies").select("match_id", F.lit(True).alias("_known"))
+        store.refresh(files)
+        ws.memo["match_store"] = store, first, known
+    store, first, known = ws.memo["match_store"]
+    merged = store.table("copies").join(known, "match_id", "left")
+    for name in ("player", "team"):
+        merged = merged.join(store.table(name).groupBy("match_id").agg(F.count(F.lit(1)).alias(f"{name}_rows")), "match_id", "left")
+    change = F.when(F.col("_known").isNull(), "added").when(F.col("version") > first, "replaced").otherwise("kept")
     counts = [F.coalesce(f"{name}_rows", F.lit(0)).cast("bigint").alias(f"{name}_rows") for name in ("player", "team")]
     return merged.select("match_id", "source_path", "landed_at", change.alias("change"), *counts)
 
@@ -428,6 +438,11 @@ def group_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.group_split(ids)
 
 
+def fit_tasks(spark: SparkSession) -> int:
+    """Tasks that fit a model: the session's ``spark.lanecast.fitTasks``, 8 unless set.  Set it to suit the cluster."""
+    return int(spark.conf.get("spark.lanecast.fitTasks", "8"))
+
+
 class _Fit:
     """A fitted model with its holdout scores; ``model`` is None without training rows."""
 
@@ -447,7 +462,7 @@ def _fit(ws: Workspace, name: str, table: DataFrame, params: dict) -> _Fit:
             empty = test.limit(0).drop("is_test").withColumn("probability", F.lit(None).cast("double"))
             memo[name] = _Fit(None, names, 0, empty.withColumn("prediction", F.lit(None).cast("int")))
             return memo[name]
-        model = M.train_gbt(train, params, features=names)
+        model = M.train_gbt(train, params, features=names, partitions=fit_tasks(ws.spark))
         scored = ws.table(f"{name}_scores", lambda: M.predict_wins(model, test, features=names).drop("is_test"))
         memo[name] = _Fit(model, names, train_rows, scored)
     return memo[name]
@@ -480,13 +495,17 @@ def lobby_draft_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lobby_profile_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ablation set: rows, holdout accuracy and AUC, and the 25 largest importances.
 
+    Each match is judged by the form its players had before it, so that its
+    own result is no part of its features.
+
     A set without complete training rows (sparse histories leave few lobbies
     with all ten profiles) reports zero rows, NaN metrics and no importances.
     """
     ws = _ws(spark, tables_dir)
+    lobbies = ws.table("prematch_lobby", lambda: PM.prematch_lobby(player_rows(ws), team_table(ws)))
     parts = []
     for mode in ("champs", "profiles", "full"):
-        table = FE.lobby_features(profiled_lobby(ws), mode)
+        table = FE.lobby_features(lobbies, mode)
         fit = _fit(ws, f"lobby_{mode}_model", table, M.LOBBY_MODEL)
         if fit.model is None:
             tops = spark.createDataFrame([([],)], "top_importances array<struct<feature:string,importance:double>>")
@@ -507,6 +526,41 @@ def win_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit.scored.select("match_id", "team_id", "label", "probability", "prediction")
 
 
+def prematch_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows for forecasts: draft, and each player's form right before the match."""
+    return prematch(_ws(spark, tables_dir))
+
+
+def win_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast the matches from December on with a model that saw only earlier ones.
+
+    Saves the model, and its accuracy and ROC AUC as table ``win_forecast_report``.
+    """
+    ws = _ws(spark, tables_dir)
+    return ws.table("win_forecast", lambda: _forecast(ws)).select("match_id", "team_id", "label", "probability", "prediction")
+
+
+def _forecast(ws: Workspace) -> DataFrame:
+    earlier = F.col("game_creation") < FORECAST_FROM_MS
+    rows = prematch(ws).drop("is_test")
+    train, later, features = rows.filter(earlier), rows.filter(~earlier), list(PM.PREMATCH_FEATURES)
+    seen = {r.label: r["count"] for r in train.groupBy("label").count().collect()}
+    if len(seen) < 2:
+        return later.limit(0).withColumns({"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")})
+    model = M.train_gbt(train, M.LOBBY_MODEL, features=features, partitions=fit_tasks(ws.spark))
+    model.write().save(ws.new_folder("win_forecast_model"))
+    scored = ws.table("win_forecast_scores", lambda: M.predict_wins(model, later, features=features))
+    ws.table("win_forecast_report", lambda: M.evaluate(scored, sum(seen.values())))
+    return scored
+
+
+def player_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A rating for every ranked player, from who won against whom."""
+    ws = _ws(spark, tables_dir)
+    documents = joint_archived(ws)
+    return ws.table("player_ratings", lambda: R.player_ratings(X.player_match(documents), X.team_match(documents)))
+
+
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.classification_report(draft_fit(_ws(spark, tables_dir)).scored)
 
