@@ -8,6 +8,7 @@ of each domain match the targets.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -43,16 +44,17 @@ def domain_memberships(documents: DataFrame, labels: DataFrame, domains: list[st
     return scored.withColumn("membership", F.concat("membership", F.array(*[F.lit(0.0)] * missing))) if missing else scored
 
 
-def mixing_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, float], tokens: int | None = None, steps: int = 40, tolerance: float = 1e-4) -> DataFrame:
-    """``(doc_id, n_tokens, membership, rate)`` for every row of ``documents(doc_id, text)``.
+def mixing_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, float], tokens: int | None = None, tolerance: float = 1e-4) -> DataFrame:
+    """``(doc_id, n_tokens, membership, rate, gap)`` for every row of ``documents(doc_id, text)``.
 
     ``id`` and ``digest`` follow and identify the row.
 
     ``targets`` gives each domain's share of ``tokens`` (all tokens of the
     corpus if None).  Rates start at 1 and follow the gradient of the squared
     gap between expected and wanted tokens, never below 0, until every gap is
-    under ``tolerance`` of the total.  A domain that no document belongs to
-    can't be matched and is left out.
+    under ``tolerance`` of the total or the largest stops shrinking.  ``gap``
+    is the largest that remains, as a share of all tokens; the same in every
+    row.  A domain that no document belongs to can't be matched and is left out.
 
     Null and empty texts have no tokens; they get a rate like others of their
     membership, which changes nothing.  Repeated rows count as often as they
@@ -67,17 +69,25 @@ def mixing_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, flo
         sums = rows.agg(*(F.sum(rate * F.col("n_tokens") * p) for p in share), F.sum("n_tokens")).first()
         return [float(x or 0) for x in sums]
 
-    rate = F.lit(1.0)
-    *initial, total = expected(rate)
+    rows = rows.withColumn("rate", F.lit(1.0))
+    *now, total = expected(F.col("rate"))
     wanted = [targets[d] / sum(targets.values()) * (tokens or total) for d in domains]
-    reachable = [i for i, x in enumerate(initial) if x > 0]
-    now = initial
-    for _ in range(steps):
-        gap = {i: (now[i] - wanted[i]) for i in reachable}
-        if all(abs(x) <= tolerance * total for x in gap.values()):
+    reachable = [i for i, x in enumerate(now) if x > 0]
+    # How much the rates of one domain's documents change another's tokens.  Dividing by it makes a full
+    # step safe, as rates held at 0 can only make the change smaller, and rare domains move as fast as others.
+    shared = [F.sum(F.col("n_tokens") * share[i] * share[j]) for i in reachable for j in reachable]
+    effect = np.linalg.pinv(np.array(rows.agg(*shared).first(), float).reshape(len(reachable), -1), hermitian=True) if reachable else None
+    miss = lambda sums: max((abs(sums[i] - wanted[i]) for i in reachable), default=0.0) / (total or 1.0)
+    gap, taken = miss(now), 0
+    while gap > tolerance:
+        slope = effect @ [now[i] - wanted[i] for i in reachable]
+        rate = F.greatest(F.lit(0.0), F.col("rate") - sum((share[i] * float(x) for i, x in zip(reachable, slope, strict=True)), F.lit(0.0)))
+        *following, _total = expected(rate)
+        if miss(following) > 0.999 * gap:
             break
-        # Dividing by the domain's size makes a full step safe: it can't overshoot.
-        slope = sum((share[i] * F.lit(gap[i] / initial[i]) for i in reachable), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate - slope)
-        *now, _total = expected(rate)
-    return rows.select("doc_id", "n_tokens", F.map_from_arrays(F.array(*map(F.lit, domains)), "membership").alias("membership"), rate.alias("rate"), "id", "digest")
+        now, gap, taken = following, miss(following), taken + 1
+        rows = rows.withColumn("rate", rate)
+        if taken % 10 == 0:
+            # The next steps start from written rates instead of repeating all steps before them.
+            rows = stored(rows, "rates")
+    return rows.select("doc_id", "n_tokens", F.map_from_arrays(F.array(*map(F.lit, domains)), "membership").alias("membership"), "rate", F.lit(gap).alias("gap"), "id", "digest")

@@ -30,10 +30,10 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 _CODES = 28  # letters a-z, anything between words, and other letters
 _SIGNS = "".join(map(re.escape, STANDS_FOR))
 # Whatever can't belong to the disguise bounds it: white space, quotes, brackets, hyphens and so on.
-_SWAPPED = re.compile(rf"(?<![^\W_])(?<![{_SIGNS}])(?=[{_SIGNS}]*[a-z])(?=[a-z]*[{_SIGNS}])[a-z{_SIGNS}]{{2,23}}[a-z0-9@$€](?![{_SIGNS}]*[^\W_])")
+_SWAPPED = re.compile(rf"(?<![^\W_])(?<![{_SIGNS}])[a-z{_SIGNS}]{{3,}}+(?![^\W_])")
 # The letter of a contraction ("it's", "i'm") isn't part of a spelled-out word beside it.
-_SPACED = re.compile(r"(?<![^\W_])(?<![^\W_]['’])(?:[^\W_]([ ._*-]))(?:[^\W_]\1){1,22}[^\W_](?![^\W_]|['’](?!s\b)[^\W_])")
-_STRETCHED = re.compile(r"[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
+_SPACED = re.compile(r"(?<![^\W_])(?<![^\W_]['’])(?:[^\W_]([ ._*-]))(?:[^\W_]\1)+[^\W_](?![^\W_]|['’](?!s\b)[^\W_])")
+_TRIPLE = re.compile(r"([^\W\d_])\1\1")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -78,37 +78,64 @@ def decode(token: str, model: np.ndarray) -> str:
         if times > 2:
             steps[-1] = (*options, "")
     code = {c: i for i, c in enumerate("abcdefghijklmnopqrstuvwxyz", 1)}
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # Of each pair of last letters the best path, as a chain of letters from the end.
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     for options in steps:
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, word) in best.items():
+        following: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (score, path) in best.items():
             for letter in options:
                 state = (b, code.get(letter, 27)) if letter else (a, b)
                 now = score + (float(model[a, b, state[1]]) if letter else -1.0)
                 if state not in following or now > following[state][0]:
-                    following[state] = (now, word + letter)
+                    following[state] = (now, (letter, path) if letter else path)
         best = following
-    return max((score + float(model[a, b, 0]), word) for (a, b), (score, word) in best.items())[1]
+    _, _, path = max((score + float(model[a, b, 0]), (a, b), path) for (a, b), (score, path) in best.items())
+    letters = []
+    while path:
+        letter, path = path
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def restorer(model: np.ndarray):
     """A function that returns a text in lower case with disguised words restored."""
-    restored = lru_cache(1 << 16)(lambda token: decode(token, model))
+    remembered = lru_cache(1 << 16)(lambda token: decode(token, model))
+
+    def restored(token: str) -> str:
+        return remembered(token) if len(token) < 100 else decode(token, model)
 
     def spelled(letters: str) -> str:
         # "a" and "i" before a spelled-out word may be words of their own.
         return restored(letters) + (f" {letters[0]} {restored(letters[1:])}" if letters[0] in "ai" else "")
 
-    def swapped(token: str) -> str:
+    def swapped(run: str) -> str:
+        # Signs of punctuation at the end aren't part of the word.
+        token = run.rstrip("(!|+")
+        if len(token) < 3 or token.isalpha() or not re.search("[a-z]", token):
+            return run
         # A bracket or bar before a word may stand for a letter or for itself.
         bare = token.lstrip("(!|+")
-        return restored(token) + (f" {restored(bare)}" if bare != token else "")
+        return restored(token) + (f" {restored(bare)}" if bare != token else "") + run[len(token) :]
+
+    def stretched(text: str) -> str:
+        parts, at = [], 0
+        for found in _TRIPLE.finditer(text):
+            if found.start() < at:
+                continue
+            # The word around the tripled letter; no letter is looked at twice.
+            start = found.start()
+            while start > at and _WORD.match(text[start - 1]):
+                start -= 1
+            end = _WORD.match(text, found.start()).end()
+            parts += [text[at:start], restored(text[start:end])]
+            at = end
+        return "".join(parts) + text[at:]
 
     def restore(text: str) -> str:
         text = text.lower()
         text = _SPACED.sub(lambda m: spelled(m[0][::2]), text)
         text = _SWAPPED.sub(lambda m: swapped(m[0]), text)
-        return _STRETCHED.sub(lambda m: restored(m[0]), text)
+        return stretched(text)
 
     return restore
 
@@ -139,7 +166,8 @@ def with_toxicity(documents: DataFrame, labels: DataFrame, column: str = "toxici
     id, and on the ``vocabulary`` features that tell the labels apart best.
     The character model counts every text.
 
-    A null text scores like an empty one.  Repeated rows score alike.  Labels
+    A null text scores like an empty one.  Long texts are read whole, in time
+    in proportion to their length, and so are words of any length.  Repeated rows score alike.  Labels
     that are null or belong to no document are ignored; without examples of
     both labels every score is 0.  Other columns stay as they are; one that is
     named like ``column`` is replaced.
