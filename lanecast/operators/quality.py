@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanecast.constants import ROLES
+from lanecast.operators.lobby import SIDES
 from lanecast.operators.profiles import ranked_only
 
 HISTORY_MARK = "recent_"
@@ -219,3 +221,27 @@ def collection_projection(match_table: DataFrame, profiles: DataFrame, lobby: Da
         for what in ("matches", "profiles"):
             found.append(F.when(missing == 0, 0).otherwise(F.ceil(share * F.col(what))).cast("bigint").alias(f"{what}_to_{name}"))
     return row.select("matches", "profiles", "complete_rows", *found)
+
+
+def collection_targets(profiled: DataFrame, players: DataFrame, min_matches: int = 5) -> DataFrame:
+    """Whose histories to fetch next so that the most lobby rows become complete.
+
+    A slot of the profiled lobby table is open while its player lacks a
+    profile in that role.  Per such player and role: their ranked ``games`` so
+    far, ``games_missing`` to ``min_matches``, the ``open_rows`` they stand in,
+    and ``rows_completed``: those that lack nobody else.  A player in two
+    slots of a row counts once there.
+    """
+    slots = [
+        F.when(F.col(f"{side}_{r.lower()}_recent_games").isNull(), F.struct(F.coalesce(f"{side}_{r.lower()}_puuid", F.lit("")).alias("puuid"), F.lit(r).alias("role")))
+        for side in SIDES
+        for r in ROLES
+    ]
+    waiting = F.array_distinct(F.array_compact(F.array(*slots)))
+    # Unnamed slots keep a row open, but nobody's history can fill them.
+    wanted = profiled.select(F.explode(waiting).alias("w"), (F.size(waiting) == 1).alias("alone")).filter("w.puuid <> ''")
+    rows = wanted.groupBy("w.puuid", "w.role").agg(F.count(F.lit(1)).alias("open_rows"), F.count_if("alone").alias("rows_completed"))
+    games = ranked_only(players).groupBy("puuid", "role").agg(F.count(F.lit(1)).alias("games"))
+    return rows.join(games, ["puuid", "role"]).select(
+        "puuid", "role", "games", (F.lit(min_matches) - F.col("games")).cast("bigint").alias("games_missing"), "open_rows", "rows_completed"
+    )

@@ -132,6 +132,12 @@ def joint_team_table(ws: Workspace) -> DataFrame:
     return ws.table("joint_team_match", lambda: X.team_match(joint_matches(ws)))
 
 
+def joint_profiled_lobby(ws: Workspace) -> DataFrame:
+    """Lobby rows with profiles, over the open archive and the closed circuits."""
+    players, teams = joint_player_rows(ws), joint_team_table(ws)
+    return ws.table("joint_lobby_profiles", lambda: L.with_profiles(L.lobby_outcome(players, teams), P.player_profiles(players)))
+
+
 def prematch(ws: Workspace) -> DataFrame:
     """Training rows whose features were known before the match, from both archives."""
     lobbies = lambda: PM.prematch_lobby(joint_player_rows(ws), joint_team_table(ws))
@@ -433,6 +439,26 @@ def lobby_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.lobby_features(profiled_lobby(_ws(spark, tables_dir)), "full")
 
 
+def training_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the feature table of every win model, and report the size of each.
+
+    The tables are ``train_team_draft``, ``train_team_postgame``,
+    ``train_lobby_champs``, ``train_lobby_profiles`` and ``train_lobby_full``;
+    ``is_test`` marks their holdout.
+    """
+    ws = _ws(spark, tables_dir)
+    teams = P.ranked_only(joint_team_table(ws)).select(*TEAM_OUTCOME_COLUMNS)
+    lobbies = joint_profiled_lobby(ws)
+    sets = {"team_draft": (teams, FE.team_features(teams, True)), "team_postgame": (teams, FE.team_features(teams, False))}
+    sets |= {f"lobby_{mode}": (lobbies, FE.lobby_features(lobbies, mode)) for mode in FE.LOBBY_MODES}
+    report = []
+    for name, (source, features) in sets.items():
+        table = ws.table(f"train_{name}", lambda features=features: FE.group_split(features))
+        kept, test = table.agg(F.count(F.lit(1)), F.count_if("is_test")).first()
+        report.append((name, len(FE.feature_names(features)), kept, source.count() - kept, test))
+    return spark.createDataFrame(report, "feature_set string, features int, rows bigint, dropped_rows bigint, test_rows bigint")
+
+
 def group_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = outcome(_ws(spark, tables_dir)).select("match_id").distinct()
     return FE.group_split(ids)
@@ -599,6 +625,12 @@ def collection_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.collection_projection(match_table(spark, tables_dir), profiles(ws), profiled_lobby(ws))
 
 
+def collection_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players whose histories are worth fetching next, with the lobby rows that each would complete."""
+    ws = _ws(spark, tables_dir)
+    return Q.collection_targets(joint_profiled_lobby(ws), joint_player_rows(ws))
+
+
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _ws(spark, tables_dir)
     return Q.table_shape({"player_match": player_table(ws), "team_match": team_table(ws), "player_profile": profiles(ws)})
@@ -698,3 +730,8 @@ def team_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.team_win_rate(team_table(_ws(spark, tables_dir)))
+
+
+def patch_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Champions that each game patch made stronger, weaker, more or less popular."""
+    return S.patch_shifts(player_table(_ws(spark, tables_dir)))

@@ -15,7 +15,7 @@ from lanecast.plans import jobs
 from lanecast.plans.expected_sql import available, expected_sql
 from tests.conftest import data_dir
 
-SOURCES = ("match_files", "seed_lines", "handle_lines", "accounts", "league_entries")
+SOURCES = ("match_files", "circuit_files", "seed_lines", "handle_lines", "accounts", "league_entries")
 
 # Reports whose row order is part of the result.
 ORDERED = {
