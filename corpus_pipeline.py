@@ -3,6 +3,11 @@
 Every stage works on all documents that the one before it kept.  Its result
 is written as Parquet before the next stage reads it, so a run that loses
 executors repeats no more than the stage at hand.
+
+Null and empty texts are clean and pass every stage.  Repeated rows are near
+copies of each other, so one stays.  Very long texts are judged whole.  Further
+columns of the documents are kept; only the last stage's ``n_tokens``
+and ``rate`` replace columns of those names.
 """
 
 from __future__ import annotations
@@ -22,7 +27,8 @@ from lanecast.llm.toxicity import with_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents whose text is more likely toxic than not."""
     labels = table(spark, sf_dir, "labels").where(~held_out())
-    return with_toxicity(docs, labels).where("toxicity < 0.5").select(*docs.columns)
+    score = "_" + max(docs.columns, key=len)  # no column of the documents has this name
+    return with_toxicity(docs, labels, score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +50,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Add how often to use each document for the languages to reach their target shares."""
     reviewed = docs.join(table(spark, sf_dir, "labels").select("doc_id"), "doc_id", "left_semi")
     rates = mixing_rates(docs, reviewed.select("doc_id", F.col("lang").alias("domain")), LANGUAGE_SHARES)
-    return decided(docs, rates.select("id", "digest", "n_tokens", "rate"))
+    return decided(docs.drop("n_tokens", "rate"), rates.select("id", "digest", "n_tokens", "rate"))
 
 
 STAGES = [
