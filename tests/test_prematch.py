@@ -59,3 +59,24 @@ def test_own_result_stays_out_of_the_features(spark):
     strip = lambda table: sorted(tuple(r[c] for c in ("match_id", "team_id", *PREMATCH_FEATURES)) for r in table)
     assert len(before) > 100 and strip(before) == strip(after)
     assert [r.label for r in before] != [r.label for r in after] or {r.label for r in before if r.match_id == last.match_id} == {0.0, 1.0}
+
+
+def test_forecast_knows_no_later_results(spark, monkeypatch):
+    monkeypatch.setitem(jobs.M.LOBBY_MODEL, "maxIter", 5)
+    ws = jobs._ws(spark, data_dir("sf0.01"))
+    for name in ("win_forecast", "win_forecast_scores", "win_forecast_report"):
+        ws._tables.pop(name, None)
+    found = {(r.match_id, r.team_id): r for r in jobs.win_forecast(spark, data_dir("sf0.01")).collect()}
+    rows = jobs.prematch_training_set(spark, data_dir("sf0.01"))
+    later = F.col("game_creation") >= jobs.FORECAST_FROM_MS
+    assert found.keys() == {(r.match_id, r.team_id) for r in rows.filter(later).collect()} and found
+    assert all(0 <= r.probability <= 1 and r.prediction == int(r.probability >= 0.5) for r in found.values())
+    # With every later result turned round, the forecasts stay the same.
+    monkeypatch.setattr(jobs, "prematch", lambda ws: rows.withColumn("label", F.when(later, 1 - F.col("label")).otherwise(F.col("label"))))
+    for name in ("win_forecast", "win_forecast_scores", "win_forecast_report"):
+        ws._tables.pop(name, None)
+    again = {(r.match_id, r.team_id): r for r in jobs.win_forecast(spark, data_dir("sf0.01")).collect()}
+    assert {k: r.probability for k, r in again.items()} == {k: r.probability for k, r in found.items()}
+    assert all(again[k].label == 1 - found[k].label for k in found)
+    for name in ("win_forecast", "win_forecast_scores", "win_forecast_report"):
+        ws._tables.pop(name, None)
