@@ -1,8 +1,8 @@
 """Main text of web pages from flat text blocks.
 
 A page is cut into blocks at block-level tags.  Each block is described by its
-words and link density, those of the blocks before and after it, and the parts
-of the page it lies in.  A decision tree, trained on a few labelled pages,
+words and link density, those of the blocks before and after it, and where in
+the page it lies.  A decision tree, trained on a few labelled pages,
 keeps or drops it.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -42,40 +43,66 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 
 @dataclass(eq=False)
 class Part:
-    """An open element: whether it looks like furniture, its unlinked words, and whether an article begins in it."""
+    """A part of the page, with the unlinked words and the article starts that came before it and, once closed, lie in it."""
 
     name: str
     side: bool
+    parent: Part | None
     words: int = 0
-    leads: bool = False
-
-
-def text_blocks(page: str) -> list[tuple[str, list[float], bool]]:
-    """Blocks of a page in order: text, features, and whether its tag is marked ``data-keep``.
-
-    A form or named container that looks like furniture but holds most of the
-    page's unlinked words, and the start of its article, wraps the page.
-    """
-    blocks: list[tuple[str, int, int, list[Part], bool, bool, bool]] = []
-    open_parts: list[Part] = []
-    whole = Part("", False)
+    leads: int = 0
+    # Whether the part, or one around it, is page furniture; an article or main element; and the smallest that holds the article.
+    furniture: bool = False
+    article: bool = False
+    holds: bool = False
+
+
+@dataclass
+class Block:
+    text: str
+    words: int
+    links: int
+    part: Part
+    heading: bool
+    marked: bool
+
+    @property
+    def density(self) -> float:
+        return self.links / self.words
+
+
+def _looks_aside(names: str) -> bool:
+    """Whether classes and ids name page furniture; in "post social-post" the second only tells the kind of post."""
+    plain = names.split()
+    kinds = [name for name in plain if not (re.search(r"[_-]", name) and re.split(r"[_-]", name)[-1] in plain)]
+    return bool(FURNITURE.search(STATE.sub(" ", " ".join(kinds))))
+
+
+def _cut(page: str) -> tuple[list[Block], list[Part]]:
+    """The blocks and the parts of a page in order; the first part is the whole page."""
+    whole = Part("", False, None)
+    parts, open_parts, blocks = [whole], [whole], []
+    open_names: Counter[str] = Counter()
     held: list[str] = []
     linked: list[str] = []
     link = marked = heading = False
-    at = 0
+    words = starts = at = 0
     page = _DROP.sub(" ", page)
 
-    def close() -> None:
+    def end_block() -> None:
+        nonlocal words
         text = " ".join(html.unescape("".join(held)).split())
         if text:
-            names = [part.name for part in open_parts]
-            n, links = text.count(" ") + 1, len("".join(linked).split())
-            for part in (whole, *open_parts):
-                part.words += max(0, n - links)
-            blocks.append((text, n, links, [part for part in open_parts if part.side], "article" in names or "main" in names, heading, marked))
+            block = Block(text, text.count(" ") + 1, len("".join(linked).split()), open_parts[-1], heading, marked)
+            words += max(0, block.words - block.links)
+            blocks.append(block)
         held.clear()
         linked.clear()
 
+    def close_part() -> None:
+        part = open_parts.pop()
+        open_names[part.name] -= 1
+        part.words, part.leads = words - part.words, starts - part.leads
+
     for tag in _TAG.finditer(page):
         held.append(page[at : tag.start()])
         if link:
@@ -87,36 +114,58 @@ def text_blocks(page: str) -> list[tuple[str, list[float], bool]]:
         elif name == "br":
             held.append(" ")
         elif name in BLOCK:
-            close()
+            end_block()
             heading = not end and name in ("h1", "h2", "h3", "h4", "h5", "h6")
             marked = not end and "data-keep" in rest
             begins = not end and name == "h1"
-            if name in SECTION:
-                if not end:
-                    named = bool(FURNITURE.search(STATE.sub(" ", " ".join("".join(m) for m in _NAMES.findall(rest)))))
-                    outside = name == "header" and not any(part.name in ("article", "main") for part in open_parts)
-                    open_parts.append(Part(name, name in SIDE or outside or named))
-                    begins = name == "main" or name == "article" and not named
-                else:
-                    for i in range(len(open_parts) - 1, -1, -1):
-                        if open_parts[i].name == name:
-                            del open_parts[i:]
-                            break
-            if begins:
-                for part in (whole, *open_parts):
-                    part.leads = True
+            if name in SECTION and not end:
+                named = _looks_aside(" ".join("".join(m) for m in _NAMES.findall(rest)))
+                outside = name == "header" and not (open_names["article"] or open_names["main"])
+                part = Part(name, name in SIDE or outside or named, open_parts[-1], words, starts)
+                parts.append(part)
+                open_parts.append(part)
+                open_names[name] += 1
+                begins = name == "main" or name == "article" and not named
+            elif name in SECTION and open_names[name]:
+                before = open_names[name]
+                while open_names[name] == before:
+                    close_part()
+            starts += begins
     held.append(page[at:])
-    close()
+    end_block()
+    while open_parts:
+        close_part()
+    return blocks, parts
 
-    def wraps(part: Part) -> bool:
-        # Without any sign of where the article begins, a form must hold more than a few lines.
-        begun = part.leads if whole.leads else part.name == "form" and part.words >= 50
-        return begun and part.name not in SIDE - {"form"} and 2 * part.words > whole.words
 
-    around = [(0, 0), *((n, links) for _, n, links, *_ in blocks), (0, 0)]
+def text_blocks(page: str) -> list[tuple[str, list[float], bool]]:
+    """Blocks of a page in order: text, features, and whether its tag is marked ``data-keep``.
+
+    A form or named container that looks like furniture but holds most of the
+    page's unlinked words, and the start of its article, wraps the page.
+    """
+    blocks, (whole, *parts) = _cut(page)
+    holder = whole
+    for part in parts:
+        most = 2 * part.words > whole.words
+        # Without any sign of where the article begins, a form must hold more than a few lines.
+        begun = part.leads > 0 if whole.leads else part.name == "form" and part.words >= 50
+        wraps = begun and most and part.name not in SIDE - {"form"}
+        part.furniture = part.parent.furniture or part.side and not wraps
+        part.article = part.parent.article or part.name in ("article", "main")
+        if part.leads and most and not part.furniture:
+            holder = part
+    holder.holds = True
+    for part in parts:
+        part.holds = part.holds or part.parent.holds
+
+    # Links between paragraphs of the article belong to it; those before and after are menus.
+    prose = [i for i, b in enumerate(blocks) if b.words >= 8 and b.density < 0.3 and b.part.holds and not b.part.furniture]
+    first, last = (prose[0], prose[-1]) if prose else (0, -1)
+    around = [(0, 0.0), *((b.words, b.density) for b in blocks), (0, 0.0)]
     return [
-        (text, [float(x) for n, links in around[i : i + 3] for x in (n, links / max(n, 1))] + [float(not all(map(wraps, sides))), float(main), float(heading)], keep)
-        for i, (text, _, _, sides, main, heading, keep) in enumerate(blocks)
+        (b.text, [float(x) for pair in around[i : i + 3] for x in pair] + [float(x) for x in (b.part.furniture, b.part.article, b.heading, b.part.holds, first <= i <= last)], b.marked)
+        for i, b in enumerate(blocks)
     ]
 
 
@@ -150,6 +199,14 @@ LABELLED = (
     """<form id="aspnetForm"><div class="menu"><a href=/>Home</a> <a href=/n>News</a></div><div class="layout has-sidebar"><h1 data-keep>Library opens on Sundays</h1>
     <p data-keep>From next month on, readers can borrow and return books on Sundays between noon and six in the evening.</p><p data-keep>Entry is free.</p></div>
     <div class="sidebar">Visit our small shop for cards, maps and pens.</div></form>""",
+    """<div class="top"><a href=/>Trail Notes</a> <a href=/m>Maps</a></div><article><h1 data-keep>Walks around the lake</h1><p data-keep>The shore is quiet in autumn, and most of the paths are dry until the end of October.</p>
+    <p data-keep>We liked <a href=1>the mill path</a>, <a href=2>the old railway line</a>, <a href=3>the heron bridge</a>, <a href=4>the south shore</a> and <a href=5>the chapel hill</a>.</p>
+    <ul><li data-keep><a href=6>Map of the northern shore</a><li data-keep><a href=7>Bus times</a><li data-keep><a href=8>Where to eat</a></ul><p data-keep>Take a torch with you, because it gets dark early in the woods behind the chapel.</p></article>
+    <div class="bottom">Printed with green power by Trail Notes, Hill Road 4, second floor.</div>""",
+    """<ul><li><a href=/>Start</a><li><a href=/r>All recipes</a></ul><div class="text"><h1 data-keep>Bread without kneading</h1><p data-keep>Mix flour, water, salt and a little yeast in the evening and let the dough rest until morning.</p>
+    <p data-keep><a href=1>Rye flour</a>, <a href=2>spelt flour</a> and <a href=3>whole wheat flour</a> also work.</p><ul><li data-keep><a href=4>A table of flours</a><li data-keep><a href=5>How to store yeast</a></ul>
+    <p data-keep>Bake it in a hot pot with the lid on for half an hour, then without the lid until it is brown.</p></div><div class="last">Kitchen Letters is made by three friends in a small town.</div><div>Write to us</div>""",
+    """<div data-keep>The office is closed this week, because the heating has to be repaired before the winter.</div>""",
 )
 
 
@@ -177,7 +234,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     ``text`` joins the kept blocks in page order by an empty line.  White
     space in a block is one space and character references are decoded.  A
-    null or empty page, or one without article text, has an empty text.
+    null or empty page, or one without article text, has an empty text.  Very
+    long pages are read whole, in time linear in their length.
     Repeated rows are returned as often as they occur.  Other columns are
     ignored.
     """

@@ -3,6 +3,7 @@
 import os
 import re
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lanecast.llm.neighbours import nearest_vectors
-from lanecast.llm.pages import main_text
+from lanecast.llm.pages import main_text, text_blocks
 from lanecast.llm.tokens import count_tokens
 
 
@@ -62,6 +63,22 @@ def test_page_text_in_wrappers_that_look_like_furniture(spark):
     assert text == [expected] * 5 + [plain[3:-5]]
 
 
+def test_links_in_articles_stay_and_plain_footers_go(spark):
+    links = ", ".join(f"<a href=/{i}>the {w} garden</a>" for i, w in enumerate(("old", "new", "north", "south", "royal")))
+    body = f"<p>Five gardens open their gates to visitors on the first weekend of May.</p><p>They are {links}.</p><ul><li><a href=/map>Map of all gardens</a></li><li><a href=/bus>Buses</a></li></ul><p>Dogs have to stay outside, but there is shade and water for them at every gate.</p>"
+    menu, footer = "<ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul>", "<div class=bottom>Garden Weekly, Park Lane 3, all rights reserved.</div>"
+    pages = [f"{menu}<article><h1>Open gardens</h1>{body}</article>{footer}", f"{menu}<div class=text><h1>Open gardens</h1>{body}</div>{footer}", f"{menu}<div class='post social-post'><h1>Open gardens</h1>{body}</div>{footer}"]
+    found = main_text(spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")).collect()
+    expected = ["Open gardens", *(re.sub("<[^>]*>", "", b) for b in re.findall(r"<(?:p|li)>(.*?)</(?:p|li)>", body))]
+    assert [r.text.split("\n\n") for r in sorted(found, key=lambda r: r.page_id)] == [expected] * 3
+
+
+def test_deeply_nested_pages_take_linear_time():
+    start = time.process_time()
+    assert len(text_blocks("<div>word " * 50_000)) == 50_000 and len(text_blocks("<div>word</section>" * 50_000)) == 50_000
+    assert time.process_time() - start < 20
+
+
 def test_token_counts_and_cache(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["Hello world, it's 2024!", None, "", "a<|endoftext|>b", "日本    x\n\n  y", "Hello world, it's 2024!", "z" * 5000]
