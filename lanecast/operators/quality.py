@@ -245,3 +245,16 @@ def collection_targets(profiled: DataFrame, players: DataFrame, min_matches: int
     return rows.join(games, ["puuid", "role"]).select(
         "puuid", "role", "games", (F.lit(min_matches) - F.col("games")).cast("bigint").alias("games_missing"), "open_rows", "rows_completed"
     )
+
+
+def table_fullness(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows, distinct matches (NULL without match ids) and rows without a NULL in any column."""
+    parts = []
+    for name, table in tables.items():
+        matches = F.count_distinct("match_id") if "match_id" in table.columns else F.lit(None).cast("bigint")
+        full = F.forall(F.array(*[F.col(c).isNotNull() for c in table.columns]), lambda known: known)
+        parts.append(table.agg(F.count(F.lit(1)).alias("rows"), matches.alias("matches"), F.count_if(full).alias("complete_rows")).select(F.lit(name).alias("table_name"), "*"))
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    return report

@@ -27,8 +27,9 @@ from lanecast.operators import prematch as PM
 from lanecast.operators import profiles as P
 from lanecast.operators import ratings as R
 from lanecast.operators import quality as Q
+from lanecast.operators import scouting as SC
 from lanecast.operators import summaries as S
-from lanecast.plans.store import MatchStore
+from lanecast.plans.store import MatchStore, ProfileStore
 from lanecast.plans.workspace import Workspace, workspace
 from lanecast.sources import lines
 from lanecast.sources.matches import parse_matches, rejects
@@ -735,3 +736,64 @@ def team_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def patch_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Champions that each game patch made stronger, weaker, more or less popular."""
     return S.patch_shifts(player_table(_ws(spark, tables_dir)))
+
+
+# Players and pairs --------------------------------------------------------------------------
+
+def duo_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players who keep teaming up in ranked games, and whether they win more together than apart."""
+    ws = _ws(spark, tables_dir)
+    return ws.table("duo_partners", lambda: SC.duo_partners(X.player_match(joint_archived(ws))))
+
+
+def scouting_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier, main role and champion, and form of the players that the handle file names.
+
+    Handles that name no account are written to table ``unknown_handles``.
+    """
+    ws = _ws(spark, tables_dir)
+    handles = resolve_handles(spark, tables_dir)
+    ws.table("unknown_handles", lambda: handles.filter(~F.col("resolved")).select("line_id", "game_name", "tag_line"))
+    return ws.table("scouting_report", lambda: SC.scouting_report(handles, player_rows(ws), ws.source("league_entries")))
+
+
+def cohort_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample a cohort from the seed file, build its tables from those matches alone, and report how full they are.
+
+    Writes the documents as ``cohort_matches`` and the five tables as
+    ``cohort_`` and their name.
+    """
+    ws = _ws(spark, tables_dir)
+    documents = ws.table("cohort_matches", lambda: archived(ws).join(explore_sample(ws).matches, "match_id", "left_semi"))
+    rows = ws.table("cohort_player_rows", lambda: X.player_match(documents, with_position=True, with_lane_metrics=True))
+    players = ws.table("cohort_extract_player_match", lambda: rows.select(*X.PLAYER_COLUMNS))
+    teams = ws.table("cohort_extract_team_match", lambda: X.team_match(documents))
+    profiled = ws.table("cohort_player_profiles", lambda: P.player_profiles(rows))
+    outcomes = ws.table("cohort_team_outcome", lambda: P.ranked_only(teams).select(*TEAM_OUTCOME_COLUMNS))
+    lobbies = ws.table("cohort_lobby_outcome_profiles", lambda: L.with_profiles(L.lobby_outcome(rows, teams), profiled))
+    tables = {
+        "extract_player_match": players, "extract_team_match": teams, "player_profiles": profiled,
+        "team_outcome": outcomes, "lobby_outcome_profiles": lobbies,
+    }
+    return Q.table_fullness(tables)
+
+
+def refresh_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the profiles known from the earlier files, then bring them up to date with the later ones.
+
+    The refresh reads only newly landed files and the stored form of the
+    players in them.  Returns the stored profiles and how each one changed.
+    """
+    ws = _ws(spark, tables_dir)
+    if "profile_store" not in ws.memo:
+        store = ProfileStore(spark, ws.new_folder("profile_store"))
+        columns = ("source_path", "landed_at", "payload")
+        files = ws.source("match_files").select(*columns).unionByName(ws.source("circuit_files").select(*columns))
+        first = store.refresh(files.filter(F.col("landed_at") < F.lit(PREVIOUS_REFRESH_BEFORE).cast("timestamp")))
+        known = store.profiles().select("puuid", "role", F.lit(True).alias("_known"))
+        store.refresh(files)
+        ws.memo["profile_store"] = store, first, known
+    store, first, known = ws.memo["profile_store"]
+    change = F.when(F.col("_known").isNull(), "added").when(F.col("new_games") > 0, "updated").otherwise("kept")
+    merged = store.profiles(since=first).join(known, ["puuid", "role"], "left").withColumn("change", change)
+    return merged.select("puuid", "role", "change", "new_games", *P.PROFILE_COLUMNS[2:])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lanecast.operators.archive import FILE_KEY, new_files, newest_copies, unseen
 from lanecast.operators.extract import player_match, team_match
+from lanecast.operators.profiles import form_profiles, form_totals, recent_history
 from lanecast.sources.matches import is_json_file, parse_matches
 
 _VERSION = "version long, tables map<string,map<int,string>>"
@@ -78,6 +79,23 @@ class MatchStore:
         found = self.spark.read.schema("bucket int").parquet(folder).distinct().collect()
         return {r.bucket: folder for r in found}
 
+    def _take(self, files: DataFrame, tables: dict) -> tuple[str, DataFrame, DataFrame] | None:
+        """Parse the files that are new to the store: a working folder, their list and their documents; None without any."""
+        new = files.select(*FILE_KEY)
+        if tables:
+            new = unseen(new, self.table("files"), FILE_KEY)
+        listed = f"{self.path}/new/{uuid.uuid4().hex}"
+        new.write.parquet(f"{listed}/files")
+        new = self.spark.read.parquet(f"{listed}/files")
+        if new.isEmpty():
+            return None
+        parse_matches(new_files(files, new) if tables else files, keep_payload=False).write.parquet(f"{listed}/parsed")
+        return listed, new, self.spark.read.parquet(f"{listed}/parsed")
+
+    def _publish(self, version: int, tables: dict[str, dict[int, str]]) -> None:
+        # One row in one file: it appears whole or not at all.
+        self.spark.createDataFrame([(version, tables)], _VERSION).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+
     def refresh(self, files: DataFrame) -> int:
         """Take the rows of landing table ``files`` that are new to the store; returns the version then.
 
@@ -87,16 +105,10 @@ class MatchStore:
         """
         number, tables = self._current()
         version = number + 1
-        new = files.select(*FILE_KEY)
-        if tables:
-            new = unseen(new, self.table("files"), FILE_KEY)
-        listed = f"{self.path}/new/{uuid.uuid4().hex}"
-        new.write.parquet(f"{listed}/files")
-        new = self.spark.read.parquet(f"{listed}/files")
-        if new.isEmpty():
+        taken = self._take(files, tables)
+        if taken is None:
             return number
-        parse_matches(new_files(files, new) if tables else files, keep_payload=False).write.parquet(f"{listed}/parsed")
-        parsed = self.spark.read.parquet(f"{listed}/parsed")
+        listed, new, parsed = taken
         newest_copies(parsed).withColumn("version", F.lit(version).cast("long")).write.parquet(f"{listed}/copies")
         copies = self.spark.read.parquet(f"{listed}/copies")
 
@@ -114,11 +126,50 @@ class MatchStore:
             merged[name] = {b: f for b, f in stored.items() if b not in touched} | self._write(name, rows, "match_id")
         # The list of files only grows; its buckets are told apart by version.
         merged["files"] = self._files(tables.get("files", {}), taken, version)
-        # One row in one file: it appears whole or not at all.
-        self.spark.createDataFrame([(version, merged)], _VERSION).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+        self._publish(version, merged)
         return version
 
     def _files(self, before: dict[int, str], taken: DataFrame, version: int) -> dict[int, str]:
         folder = f"{self.path}/files/{uuid.uuid4().hex}"
         taken.withColumn("bucket", F.lit(version)).write.partitionBy("bucket").parquet(folder)
         return before | {version: folder}
+
+
+class ProfileStore(MatchStore):
+    """Players' recent form at a lasting place, kept up to date as files land.
+
+    Table ``form`` holds sums per player, role and creation time, of the
+    latest ``history_size`` times only.  Sums of new files are added to them,
+    so a refresh never reads older files again, and writes anew only the
+    buckets of players who played.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64, history_size: int = 10, min_matches: int = 5):
+        super().__init__(spark, path, buckets)
+        self.history_size, self.min_matches = history_size, min_matches
+
+    def _schema(self, name: str):
+        return form_totals(self.spark.createDataFrame([], super()._schema("player"))).withColumn("version", F.lit(0).cast("long")).schema
+
+    def refresh(self, files: DataFrame) -> int:
+        """Add the games of the files that are new to the store; returns the version then."""
+        number, tables = self._current()
+        version = number + 1
+        taken = self._take(files, tables)
+        if taken is None:
+            return number
+        listed, new, parsed = taken
+        form_totals(player_match(parsed)).withColumn("version", F.lit(version).cast("long")).write.parquet(f"{listed}/form")
+        form = self.spark.read.parquet(f"{listed}/form")
+        touched = [r.bucket for r in form.select(self._bucket("puuid").alias("bucket")).distinct().collect()]
+        stored = tables.get("form", {})
+        if any(b in stored for b in touched):
+            form = self.table("form", touched).unionByName(form)
+        merged = {b: f for b, f in stored.items() if b not in touched} | self._write("form", recent_history(form, self.history_size), "puuid")
+        known = new.distinct().withColumn("reject_reason", F.lit(None).cast("string"))
+        self._publish(version, {"form": merged, "files": self._files(tables.get("files", {}), known, version)})
+        return version
+
+    def profiles(self, since: int = 0) -> DataFrame:
+        """The profiles as of the newest version; ``new_games`` counts games that came after version ``since``."""
+        return form_profiles(self.table("form"), self.min_matches, F.col("version") > since)
