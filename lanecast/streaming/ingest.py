@@ -9,8 +9,10 @@ as a file stream and handle each micro-batch in ``foreachBatch``:
   ever deleted;
 * what earlier batches received is keyed streaming state (match ids for
   ingestion; match ids and per-player recent times for coverage), kept in
-  the checkpoint, so a batch updates only the keys it brings and never
-  rescans the archive.  With the RocksDB state store the state lives on
+  the checkpoint, so a batch never rescans the archive.  Keys are dealt by
+  hash over a fixed number of groups, and a batch updates only the groups of
+  the keys it brings: one Python call per key would take most of the time of
+  a large batch.  With the RocksDB state store the state lives on
   local disk rather than on the heap.  State is never expired: a watermark on
   game time would be wrong here, because valid matches land weeks late or
   without a time.
@@ -19,8 +21,9 @@ as a file stream and handle each micro-batch in ``foreachBatch``:
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,9 +35,16 @@ from lanecast.operators.profiles import ranked_only, valid_roles_only
 from lanecast.sources.matches import parse_matches, player_level
 
 LANDING_SCHEMA = "source_path string, landed_at timestamp, payload string"
+# Groups that the keys of a stream's state are dealt over.
+STATE_GROUPS = 16_384
 INGESTED_COLUMNS = ("match_id", "source_path", "game_creation", "payload")
 
 
+def _group(keys: list[str], groups: int) -> Column:
+    """The state group of a key."""
+    return F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -244,10 +254,12 @@ def ingested_matches(spark: SparkSession, out_dir: str) -> DataFrame:
 
 SNAPSHOT_COLUMNS = ("matches", "ranked", "ranked_share", "profiles", "with_10")
 
-# Keyed state of the coverage stream.  Match keys keep the path of the copy
-# that counts and whether it is ranked; (player, role) keys keep their newest
-# distinct creation times with row counts, at most one history's worth.
-COVERAGE_STATE = "path string, ranked boolean, times array<bigint>, counts array<bigint>"
+# State of a group of keys of the coverage stream.  Match ids keep the path of
+# the copy that counts and whether it is ranked; (player, role) pairs keep their
+# newest distinct creation times with row counts, at most one history's worth.
+COVERAGE_STATE = (
+    "k1 array<string>, k2 array<string>, path array<string>, ranked array<boolean>, times array<array<bigint>>, counts array<array<bigint>>"
+)
 COVERAGE_DELTAS = "d_matches bigint, d_ranked bigint, d_profiles bigint, d_with_10 bigint"
 
 
@@ -283,8 +295,19 @@ def _history_games(times: dict[int, int], history_size: int) -> int:
     return sum(times[t] for t in sorted(times, reverse=True)[:history_size])
 
 
+def _add_games(times: dict[int, int], new: dict[int, int], history_size: int, min_matches: int, deep: int) -> tuple[dict[int, int], int, int]:
+    """The newest times after ``new`` ones came, and the changes to the profiles and to the deep ones."""
+    old_games = _history_games(times, history_size)
+    merged = dict(times)
+    for t, n in new.items():
+        merged[t] = merged.get(t, 0) + n
+    kept = {t: merged[t] for t in sorted(merged, reverse=True)[:history_size]}
+    games, deep = sum(kept.values()), max(deep, min_matches)
+    return kept, int(games >= min_matches) - int(old_games >= min_matches), int(games >= deep) - int(old_games >= deep)
+
+
 def coverage_fold(history_size: int = 10, min_matches: int = 5, deep: int = 10):
-    """The per-key state update of the coverage stream.
+    """The state update of the coverage stream for one key.
 
     For a match id, the copy with the smallest path counts (as in the batch
     archive); a smaller path arriving later can flip the ranked count.  For a
@@ -312,19 +335,55 @@ def coverage_fold(history_size: int = 10, min_matches: int = 5, deep: int = 10):
                 d = (1, int(ranked), 0, 0)
             state.update((path, ranked, None, None))
         else:
-            times: dict[int, int] = {}
-            old_games = 0
-            if state.exists:
-                times = dict(zip(state.get[2], state.get[3]))
-                old_games = _history_games(times, history_size)
-            for chunk in chunks:
-                for t, n in chunk["t"].value_counts().items():
-                    times[int(t)] = times.get(int(t), 0) + int(n)
-            keep = sorted(times, reverse=True)[:history_size]
-            games = sum(times[t] for t in keep)
-            state.update((None, None, keep, [int(times[t]) for t in keep]))
-            d = (0, 0, int(games >= min_matches) - int(old_games >= min_matches),
-                 int(games >= max(deep, min_matches)) - int(old_games >= max(deep, min_matches)))
+            times = dict(zip(state.get[2], state.get[3])) if state.exists else {}
+            new = Counter(int(t) for chunk in chunks for t in chunk["t"])
+            kept, profiles, with_deep = _add_games(times, new, history_size, min_matches, deep)
+            state.update((None, None, list(kept), list(kept.values())))
+            d = (0, 0, profiles, with_deep)
+        if any(d):
+            yield pd.DataFrame([d], columns=["d_matches", "d_ranked", "d_profiles", "d_with_10"])
+
+    return fold
+
+
+def coverage_group_fold(history_size: int = 10, min_matches: int = 5, deep: int = 10):
+    """:func:`coverage_fold` for a group of keys of one kind at once; emits the sum of their changes."""
+    import pandas as pd
+
+    def matches(chunks, state):
+        counted = dict(zip(state.get[0], zip(state.get[2], state.get[3]))) if state.exists else {}
+        found = ranked_change = 0
+        for chunk in chunks:
+            for match_id, path, ranked in zip(chunk["k1"], chunk["path"], chunk["ranked"]):
+                old = counted.get(match_id)
+                if old is None or path < old[0]:
+                    found += old is None
+                    ranked_change += bool(ranked) - (old is not None and old[1])
+                    counted[match_id] = path, bool(ranked)
+        paths, flags = zip(*counted.values())
+        state.update((list(counted), None, list(paths), list(flags), None, None))
+        return found, ranked_change, 0, 0
+
+    def players(chunks, state):
+        histories = {}
+        if state.exists:
+            k1, k2, _, _, times, counts = state.get
+            histories = {key: dict(zip(t, n)) for key, t, n in zip(zip(k1, k2), times, counts)}
+        new: dict[tuple[str, str], dict[int, int]] = {}
+        for chunk in chunks:
+            for (puuid, role, t), n in Counter(zip(chunk["k1"], chunk["k2"], chunk["t"].astype("int64"))).items():
+                games = new.setdefault((puuid, role), {})
+                games[int(t)] = games.get(int(t), 0) + n
+        profiles = with_deep = 0
+        for key, games in new.items():
+            histories[key], more, more_deep = _add_games(histories.get(key, {}), games, history_size, min_matches, deep)
+            profiles, with_deep = profiles + more, with_deep + more_deep
+        k1, k2 = zip(*histories)
+        state.update((list(k1), list(k2), None, None, [list(h) for h in histories.values()], [list(h.values()) for h in histories.values()]))
+        return 0, 0, profiles, with_deep
+
+    def fold(key, chunks, state):
+        d = (matches if key[0] == "m" else players)(chunks, state)
         if any(d):
             yield pd.DataFrame([d], columns=["d_matches", "d_ranked", "d_profiles", "d_with_10"])
 
@@ -346,16 +405,15 @@ def _last_snapshot(spark: SparkSession, out_dir: str, before: int) -> tuple[int,
 def coverage_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                     available_now: bool = True, max_files_per_trigger: int | None = None,
                     processing_time: str | None = "5 minutes", file_glob: str | None = None,
-                    state_partitions: int | None = None) -> StreamingQuery:
+                    state_partitions: int | None = None, state_groups: int = STATE_GROUPS) -> StreamingQuery:
     """Start the coverage stream: after each batch, append one snapshot row.
 
     Each snapshot holds the coverage figures over everything received so far
     (distinct matches, ranked matches and their share, player profiles and
     those with ten games).  They are kept incrementally: a batch is parsed
     once, its rows are shuffled by match id or ``(puuid, role)`` into keyed
-    streaming state, and only the keys it touches are updated.  A batch costs
-    in proportion to its own size, not to the archive.  State lives in the
-    checkpoint; for large archives choose the RocksDB state store
+    streaming state, and only the groups of the keys it touches are updated.
+    State lives in the checkpoint; for large archives choose the RocksDB state store
     (``spark.sql.streaming.stateStore.providerClass``).
 
     ``state_partitions`` sets how many partitions hold the state, when the
@@ -364,12 +422,18 @@ def coverage_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
     partitions, but every micro-batch runs one task per state partition, so a
     stream usually wants far fewer.  By default the session's
     ``spark.sql.shuffle.partitions`` applies.
+
+    ``state_groups`` is the number of groups that the keys are dealt over; it
+    must stay the same for a checkpoint.  Each group takes one Python call in
+    a batch that touches it, which reads and writes all keys of the group.
+    Raise it if small batches are to be quick over a very large archive.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     parsed = parse_matches(_landing_stream(spark, landing_dir, max_files_per_trigger, file_glob), keep_payload=False)
-    deltas = coverage_updates(parsed).groupBy("kind", "k1", "k2").applyInPandasWithState(
-        coverage_fold(), COVERAGE_DELTAS, COVERAGE_STATE, "update", GroupStateTimeout.NoTimeout
+    updates = coverage_updates(parsed).withColumn("group", _group(["k1", "k2"], state_groups))
+    deltas = updates.groupBy("kind", "group").applyInPandasWithState(
+        coverage_group_fold(), COVERAGE_DELTAS, COVERAGE_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:

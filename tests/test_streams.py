@@ -138,6 +138,21 @@ def test_coverage_snapshots_follow_arrivals_across_a_restart(spark, store, state
         assert (got[2] is None) == (want[2] is None) and (got[2] is None or abs(got[2] - want[2]) < 1e-12)
 
 
+def _state_rows(query) -> int:
+    query.awaitTermination()
+    return max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
+
+
+def test_coverage_keeps_its_state_in_few_groups(spark):
+    folder = data_dir("sf0.01")
+    scratch = tempfile.mkdtemp(prefix="groups-", dir="/tmp")
+    out = f"{scratch}/out"
+    # Matches and players are kept apart.
+    assert _state_rows(ST.coverage_stream(spark, folder, out, f"{scratch}/state", file_glob="match_files.parquet", state_groups=3)) == 6
+    got, want = tuple(ST.coverage_snapshots(spark, out).first())[1:], _expected("coverage_stream", folder)[0]
+    assert got[:2] == want[:2] and got[3:] == want[3:]
+
+
 class _State:
     """Stand-in for Spark's group state in direct tests of the fold."""
 
