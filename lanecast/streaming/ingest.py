@@ -134,14 +134,15 @@ def ingest_batch(batch: DataFrame, seen: DataFrame | None, as_of_ms: int, max_ag
     return considered, kept.select(*INGESTED_COLUMNS)
 
 
-INGEST_STATE = "landed_at timestamp, source_path string"
-INGEST_ROWS = "match_id string, source_path string, game_creation bigint, payload string, keep boolean"
+INGEST_STATE = "match_ids array<string>"
+INGEST_ROWS = "match_id string, source_path string, game_creation string, payload string, keep boolean"
 
 
 def ingest_candidates(parsed: DataFrame, as_of_ms: int, max_age_days: int = 90, queue_id: int = RANKED_QUEUE,
                       roles: tuple[str, ...] | None = None) -> DataFrame:
     """Accepted documents with ``keep``: ranked, recent (a missing time passes) and, with ``roles``, in focus.
 
+    Only those to keep carry their payload.
     Stateless, so it runs on a stream; :func:`ingest_batch` states the same
     rules as filters over a static batch.
     """
@@ -153,13 +154,13 @@ def ingest_candidates(parsed: DataFrame, as_of_ms: int, max_age_days: int = 90,
         focus = F.exists("info.participants", lambda p: focus_role(p).isin(*wanted)) if wanted else F.lit(False)
         keep = keep & F.coalesce(focus, F.lit(False))
     return player_level(parsed).select(
-        "match_id", "source_path", "landed_at", info["gameCreation"].alias("game_creation"), "payload",
+        "match_id", "source_path", "landed_at", info["gameCreation"].alias("game_creation"), F.when(keep, F.col("payload")).alias("payload"),
         F.coalesce(keep, F.lit(False)).alias("keep"),
     )
 
 
 def ingest_fold(key, chunks, state):
-    """Per match id: the first copy ever received passes on, later ones drop out.
+    """For one match id: the first copy ever received passes on, later ones drop out.
 
     Within one batch the earliest landed copy (then the smallest path) is the
     one received first.  State keeps only that copy's landing time and path.
@@ -185,27 +186,48 @@ def ingest_fold(key, chunks, state):
     })
 
 
+def ingest_group_fold(key, chunks, state):
+    """:func:`ingest_fold` for a group of match ids at once; state is the list of ids received."""
+    import pandas as pd
+
+    ids = list(state.get[0]) if state.exists else []
+    seen, firsts = set(ids), {}
+    for chunk in chunks:
+        for row in zip(*[chunk[c] for c in ("landed_at", "source_path", "match_id", "game_creation", "payload", "keep")]):
+            match_id = row[2]
+            if match_id not in seen and (match_id not in firsts or row[:2] < firsts[match_id][:2]):
+                firsts[match_id] = row
+    if firsts:
+        state.update((ids + list(firsts),))
+        _, paths, match_ids, times, payloads, keep = zip(*firsts.values())
+        yield pd.DataFrame({"match_id": match_ids, "source_path": paths, "game_creation": times, "payload": payloads, "keep": keep})
+
+
 def ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, as_of_ms: int,
                   max_age_days: int = 90, roles: tuple[str, ...] | None = None, available_now: bool = True,
                   max_files_per_trigger: int | None = None, processing_time: str | None = None,
-                  file_glob: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                  file_glob: str | None = None, state_partitions: int | None = None,
+                  state_groups: int = STATE_GROUPS) -> StreamingQuery:
     """Start the ingestion stream over the Parquet files of ``landing_dir``.
 
     Accepted documents are shuffled by match id into keyed streaming state,
-    which remembers every id received, so a batch touches only its own ids
-    and costs in proportion to its own size.  Considered ids go to
+    which remembers every id received, so a batch touches only the groups of
+    its own ids.  Considered ids go to
     ``out_dir/seen`` and kept matches to ``out_dir/matches``; ``file_glob``
     limits which files of the folder belong to the landing table.  Read the
     result with :func:`ingested_matches`.  Restarting with the same
     ``checkpoint_dir`` and ``out_dir`` resumes without duplicates.
-    ``state_partitions`` is as in :func:`coverage_stream`.
+    ``state_partitions`` and ``state_groups`` are as in :func:`coverage_stream`.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     parsed = parse_matches(_landing_stream(spark, landing_dir, max_files_per_trigger, file_glob))
-    firsts = ingest_candidates(parsed, as_of_ms, max_age_days, roles=roles).groupBy("match_id").applyInPandasWithState(
-        ingest_fold, INGEST_ROWS, INGEST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    candidates = ingest_candidates(parsed, as_of_ms, max_age_days, roles=roles)
+    # Creation times pass as text: in pandas, a missing one would turn its whole column into floats.
+    candidates = candidates.withColumns({"game_creation": F.col("game_creation").cast("string"), "group": _group(["match_id"], state_groups)})
+    firsts = candidates.groupBy("group").applyInPandasWithState(
+        ingest_group_fold, INGEST_ROWS, INGEST_STATE, "append", GroupStateTimeout.NoTimeout
+    ).withColumn("game_creation", F.col("game_creation").cast("bigint"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

@@ -153,6 +153,14 @@ def test_coverage_keeps_its_state_in_few_groups(spark):
     assert got[:2] == want[:2] and got[3:] == want[3:]
 
 
+def test_ingestion_keeps_its_state_in_few_groups(spark):
+    folder = data_dir("sf0.01")
+    scratch = tempfile.mkdtemp(prefix="groups-", dir="/tmp")
+    out = f"{scratch}/out"
+    assert _state_rows(ST.ingest_stream(spark, folder, out, f"{scratch}/state", AS_OF_MS, file_glob="match_files.parquet", state_groups=3)) == 3
+    assert sorted(tuple(r) for r in ST.ingested_matches(spark, out).collect()) == sorted(_expected("ingest_stream", folder))
+
+
 class _State:
     """Stand-in for Spark's group state in direct tests of the fold."""
 
