@@ -4,7 +4,10 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from lanecast.operators import extract as X
+from lanecast.sources import matches
 from lanecast.sources.matches import parse_matches, read_match_folder, rejects
 from lanecast.sources.sinks import write_csv
 from tests.test_edge_documents import clean_match
@@ -52,3 +55,7 @@ def test_match_log_round_trips_through_csv(spark):
     back = spark.read.option("header", True).schema(log.schema).csv(out)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in log.collect())
     assert len(back.collect()) == 3  # NA1_1 twice (two folders) and the id-less copy; .JSON is skipped
+
+
+def test_participant_keys_are_looked_up_in_one_pass(spark):
+    assert str(matches._participant_values(F.col("p"))).count("variant_get") == 1
