@@ -16,6 +16,7 @@ from lanecast.operators import lobby as L
 from lanecast.operators import profiles as P
 from lanecast.operators import quality as Q
 from lanecast.operators import summaries as S
+from lanecast.sources import matches as documents
 from lanecast.sources.matches import parse_matches, rejects
 
 ROLES = ("TOP", "JUNGLE", "MIDDLE", "BOTTOM", "UTILITY")
@@ -276,3 +277,26 @@ def test_text_after_the_document_is_rejected(spark, tail):
     # Deliberately damaged text, made up for the test.
     m = land(spark, [("archive/a/NA1_1.json", json.dumps(clean_match()) + tail)])
     assert [r["reject_player"] for r in m.collect()] == ["not_json"]
+
+
+def test_ordinary_documents_need_no_field_by_field_reading(spark, monkeypatch):
+    plain = clean_match("NA1_1")
+    plain["info"]["participants"][0]["challenges"]["kda"] = -0.0
+    surprising = copy.deepcopy(plain)
+    surprising["info"]["participants"][3]["kills"] = "3"
+    number = copy.deepcopy(plain)
+    number["info"]["participants"][3]["puuid"] = 7
+    texts = [json.dumps(d) for d in (plain, surprising, number)]
+    files = spark.createDataFrame([(f"archive/{i}.json", LANDED, t) for i, t in enumerate(texts)], "source_path string, landed_at timestamp, payload string")
+    first, second, third = [r.info.asDict(True) for r in parse_matches(files).orderBy("source_path").collect()]
+    assert str(first["participants"][0]["challenges"]["kda"]) == "0.0"
+    assert second["participants"][3].pop("kills") is None and third["participants"][3].pop("puuid") is None
+    assert first["participants"][3].pop("kills") == 3 and third["participants"][3].pop("kills") == 3
+    assert first["participants"][3].pop("puuid") == second["participants"][3].pop("puuid") == "p1003"
+    assert first == second == third
+
+    # Without the guarded reader, only the document that surprises loses its participants.
+    values = documents._participant_values
+    monkeypatch.setattr(documents, "_participant_values", lambda p: values(F.lit(None).cast("variant")))
+    found = [r.info.participants[0].kills for r in parse_matches(files).orderBy("source_path").collect()]
+    assert found == [3, None, 3]
