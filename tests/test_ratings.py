@@ -2,10 +2,13 @@
 
 import random
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from lanecast.operators.ratings import player_ratings
+from lanecast.session import shared_dir
 
 PLAYERS = "match_id string, puuid string, team_id int"
 TEAMS = "match_id string, queue_id int, team_id int, team_win int"
@@ -60,5 +63,18 @@ def test_ratings_reach_the_optimum(spark, flip):
     assert max(r for _, r in found.values()) - min(r for _, r in found.values()) > 100
 
 
+def test_blocks_meet_and_passes_write_no_tables(spark):
+    players, teams = made_up()
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    rated = player_ratings(spark.createDataFrame(players, PLAYERS), spark.createDataFrame(teams, TEAMS), block_rows=250)
+    found = {r.puuid: (r.games, r.rating) for r in rated.collect()}
+    # A few tables before the first pass and one after the last, however many passes there are.
+    assert len(set(folder.iterdir()) - before) <= 5
+    expected = dense(players, teams)
+    assert found.keys() == expected.keys()
+    assert all(found[p][0] == games and found[p][1] == pytest.approx(rating, abs=1e-3) for p, (games, rating) in expected.items())
+
+
 def test_no_matches_no_ratings(spark):
     assert player_ratings(spark.createDataFrame([], PLAYERS), spark.createDataFrame([], TEAMS)).count() == 0
