@@ -19,10 +19,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanecast.operators.archive import FILE_KEY, new_files, newest_copies, unseen
+from lanecast.operators.archive import FILE_KEY, new_files, ranked_copies, unseen
 from lanecast.operators.extract import player_match, team_match
 from lanecast.operators.profiles import form_profiles, form_totals, recent_history
-from lanecast.sources.matches import is_json_file, parse_matches
+from lanecast.sources.matches import is_json_file, parse_matches, player_level
 
 _VERSION = "version long, tables map<string,map<int,string>>"
 _COPIES = "match_id string, source_path string, landed_at timestamp, version long"
@@ -89,7 +89,8 @@ class MatchStore:
         new = self.spark.read.parquet(f"{listed}/files")
         if new.isEmpty():
             return None
-        parse_matches(new_files(files, new) if tables else files, keep_payload=False).write.parquet(f"{listed}/parsed")
+        parsed = parse_matches(new_files(files, new) if tables else files, keep_payload=False)
+        parsed.withColumn("document", F.monotonically_increasing_id()).write.parquet(f"{listed}/parsed")
         return listed, new, self.spark.read.parquet(f"{listed}/parsed")
 
     def _publish(self, version: int, tables: dict[str, dict[int, str]]) -> None:
@@ -109,14 +110,16 @@ class MatchStore:
         if taken is None:
             return number
         listed, new, parsed = taken
-        newest_copies(parsed).withColumn("version", F.lit(version).cast("long")).write.parquet(f"{listed}/copies")
-        copies = self.spark.read.parquet(f"{listed}/copies")
+        ranked_copies(parsed).write.parquet(f"{listed}/copies")
+        ranked = self.spark.read.parquet(f"{listed}/copies")
+        copies = ranked.filter("rank = 1").select("match_id", *FILE_KEY, F.lit(version).cast("long").alias("version"))
 
         reasons = parsed.select(*FILE_KEY, F.col("reject_player").alias("_reason")).distinct()
         reason = F.when(is_json_file(F.col("source_path")), F.col("_reason")).otherwise("other_type")
         taken = new.distinct().join(reasons, FILE_KEY, "left").select(*FILE_KEY, reason.alias("reject_reason"))
         touched = [r.bucket for r in copies.select(self._bucket("match_id").alias("bucket")).distinct().collect()]
-        documents = parsed.join(copies.select("source_path", "landed_at"), FILE_KEY, "left_semi").dropDuplicates(["match_id"])
+        # Most matches land once.  Naming the few copies left out lets all other documents stay where they are.
+        documents = player_level(parsed).join(ranked.filter("rank > 1").select("document"), "document", "left_anti")
         changed = {"copies": copies, "player": player_match(documents), "team": team_match(documents)}
         merged = {}
         for name, rows in changed.items():

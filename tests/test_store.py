@@ -78,3 +78,21 @@ def test_only_new_landing_files_are_parsed(spark, files, monkeypatch):
     files.limit(20).write.parquet(path)
     jobs.player_overview(spark, folder)
     assert parsed == [50, 3, 20]
+
+
+def test_documents_of_a_refresh_are_not_shuffled(spark, files, monkeypatch):
+    plans = []
+
+    def watched(documents):
+        plans.append(documents._jdf.queryExecution().executedPlan().toString())
+        return jobs.X.player_match(documents)
+
+    monkeypatch.setattr(stores, "player_match", watched)
+    store = MatchStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store", 4)
+    # The same matches again under other paths: each is stored once, from the smaller path.
+    copied = files.unionByName(files.withColumn("source_path", F.regexp_replace("source_path", r"\.json$", "-copy.json")))
+    store.refresh(copied)
+    assert plans and "hashpartitioning(match_id" not in plans[0] and "SortMergeJoin" not in plans[0]
+    alone = MatchStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store", 4)
+    alone.refresh(files)
+    assert rows(store.table("player")) == rows(alone.table("player")) and store.table("player").count() > 0
