@@ -300,3 +300,18 @@ def test_ordinary_documents_need_no_field_by_field_reading(spark, monkeypatch):
     monkeypatch.setattr(documents, "_participant_values", lambda p: values(F.lit(None).cast("variant")))
     found = [r.info.participants[0].kills for r in parse_matches(files).orderBy("source_path").collect()]
     assert found == [3, None, 3]
+
+
+def test_ordinary_documents_are_read_once(spark, monkeypatch):
+    # Without the second reading, an ordinary document is still found whole.
+    monkeypatch.setattr(documents, "wrapped_document", lambda payload: F.lit(None).cast("variant"))
+    row = land(spark, [("archive/a/x.json", json.dumps(clean_match()))]).first()
+    assert row["reject_team"] is None and row["match_id"] == "NA1_1" and len(row["info"]["participants"]) == 10
+
+
+@pytest.mark.parametrize("key", ["~~~~~", "\\u007e~~~~"])
+def test_text_that_imitates_the_end_of_a_document_is_rejected(spark, key):
+    # Deliberately damaged text, made up for the test: it repeats what the strict reader puts around a document.
+    text = json.dumps(clean_match())
+    m = land(spark, [("archive/a/NA1_1.json", f'{text}],"{key}":[{text}'), ("archive/a/NA1_2.json", f'{text},{{"{key}":true}}]}}')])
+    assert [r["reject_player"] for r in m.collect()] == ["not_json", "not_json"]
