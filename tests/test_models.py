@@ -2,6 +2,7 @@
 
 import math
 import random
+from types import SimpleNamespace
 
 import duckdb
 import pytest
@@ -195,3 +196,12 @@ def test_lobby_draft_model_counts(spark):
     got = jobs.lobby_draft_model(spark, folder).first()
     assert ids and (got["train_rows"], got["test_rows"]) == (len(features) - test_rows, test_rows)
     assert 0.0 <= got["accuracy"] <= 1.0
+
+
+def test_fits_use_every_core(spark):
+    def session(cores, **conf):
+        return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(defaultParallelism=cores))
+
+    assert [jobs.fit_tasks(session(cores)) for cores in (2, 12, 400)] == [8, 12, 400]
+    assert jobs.fit_tasks(session(12, **{"spark.lanecast.fitTasks": "5"})) == 5
+    assert jobs.fit_tasks(spark) >= 8
